@@ -5,10 +5,18 @@ transaction_id nulls first)`` order.  One card may hold a large share of all
 rows, so history is never computed with a plain ``PARTITION BY card`` window.
 Instead rows are range-partitioned on ``(card, order)``: Spark samples the
 keys, so a hot card is cut into several contiguous *segments* (one per range
-partition it touches).  Windows run per ``(card, segment)``, and what a
-segment needs from the rows before it (their count, the last event time, the
-last few amounts) comes from a per-segment summary table, which has about one
-row per card plus one per partition boundary.
+partition it touches).  Windows run per ``(card, segment)``.
+
+The range bounds come from a sample, so two executions of the same exchange
+may cut segments differently.  The segmented rows, with their per-segment
+window values, are therefore written once as a table under the shared
+checkpoint folder, and everything after reads that table.
+
+What a segment needs from the rows before it (their count, the last event
+time, the last few amounts, the run in progress) comes from a *boundary
+summary*: only a card that crosses a partition boundary has rows in more than
+one segment, and each boundary is crossed by at most one card, so the summary
+holds at most two rows per partition.  That bound makes it safe to broadcast.
 """
 
 from __future__ import annotations
@@ -17,22 +25,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.timeparse import parse_event_time
+from cardrisk.session import work_path
+from cardrisk.sources.sinks import write_table
 
 CARD = "card_number"
 SEG = "_seg"
 TIE = "_tie"
+KEY_COLUMNS = ("event_time", "sequence_index", "transaction_id", "_amt_key", TIE)
 
 
 def history_order() -> list[Column]:
-    """The history order, plus a content hash so that full ties are deterministic."""
+    """The history order; rows tied on it go by amount (nulls first), then a content hash."""
     return [
         F.col("event_time").asc(),
         F.col("sequence_index").asc(),
         F.col("transaction_id").asc_nulls_first(),
+        F.col("_amt_key").asc_nulls_first(),
         F.col(TIE).asc(),
     ]
 
 
+def order_key() -> Column:
+    """The history order as one comparable struct (nulls sort first, as in the order)."""
+    return F.struct(*[F.col(c) for c in KEY_COLUMNS])
+
+
 def card_rows(records: DataFrame) -> DataFrame:
     """Distinct records with a card and a parseable event time."""
     unique = records.dropDuplicates()
@@ -40,62 +57,172 @@ def card_rows(records: DataFrame) -> DataFrame:
     return (
         unique.withColumn("event_time", parse_event_time(F.col("timestamp")))
         .where(F.col(CARD).isNotNull() & F.col("event_time").isNotNull())
-        .withColumn(TIE, F.xxhash64(*[F.col(c) for c in cols]))
+        .withColumns({"_amt_key": F.col("amount").cast("double"), TIE: F.xxhash64(*[F.col(c) for c in cols])})
     )
 
 
-def segmented(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Range-partition on (card, history order) and tag each row with its segment."""
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = history_order()
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def segmented(rows: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Range-partition on ``(card, *order)`` and tag each row with its segment."""
+    n = _partitions(rows, partitions)
     return rows.repartitionByRange(n, F.col(CARD), *order).withColumn(SEG, F.spark_partition_id())
 
 
-def _local() -> Window:
-    return Window.partitionBy(CARD, SEG).orderBy(*history_order())
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    This fixes sampled range bounds for every later use and cuts the lineage,
+    so a lost executor never re-samples them.
+    """
+    path = work_path(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def boundary_summary(seg: DataFrame, aggs: list[Column]) -> DataFrame:
+    """``aggs`` per ``(card, segment)``, only for cards present in several segments.
+
+    The first and last card of each segment are the only ones that can cross
+    a boundary, so the result has at most two rows per segment.
+    """
+    ends = seg.groupBy(SEG).agg(F.min(CARD).alias("_first"), F.max(CARD).alias("_last"))
+    crossing = (
+        ends.select(SEG, F.explode(F.array("_first", "_last")).alias(CARD))
+        .groupBy(CARD)
+        .agg(F.countDistinct(SEG).alias("_segs"))
+        .where(F.col("_segs") > 1)
+        .select(CARD)
+    )
+    return seg.join(F.broadcast(crossing), CARD, "left_semi").groupBy(CARD, SEG).agg(*aggs)
+
+
+def _attach(local: DataFrame, carry: DataFrame) -> DataFrame:
+    """Join a bounded per-(card, segment) carry table onto the rows, broadcasting it."""
+    return local.join(F.broadcast(carry), [CARD, SEG], "left")
 
 
-def with_history(rows: DataFrame, tail: int = 5, partitions: int | None = None) -> DataFrame:
+def _seconds(later: Column, earlier: Column) -> Column:
+    return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(1_000_000.0)
+
+
+def with_history(
+    rows: DataFrame,
+    tail: int = 5,
+    run_gap: float | None = None,
+    rapid_seconds: float = 30.0,
+    partitions: int | None = None,
+) -> DataFrame:
     """Add ``prior_txns``, ``seconds_since_last``, ``rapid`` and ``recent_amounts``.
 
     ``recent_amounts`` holds the last ``tail`` amounts up to and including the
-    row, oldest first.  Also keeps ``_seg`` for later per-segment work.
+    row, oldest first; null amounts stay as null elements.  With ``run_gap``,
+    also ``run_start``: the order key of the first row of the row's run, where
+    a run continues while each row is at most ``run_gap`` seconds after the
+    card's previous row.
     """
-    seg = segmented(rows, partitions)
-    w = _local()
+    seg = segmented(rows, history_order(), partitions)
+    w = Window.partitionBy(CARD, SEG).orderBy(*history_order())
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = seg.withColumns(
         {
             "_idx": F.row_number().over(w) - 1,
             "_prev_t": F.lag("event_time").over(w),
-            "_recent": F.collect_list(F.coalesce(F.array(F.col("amount")), F.array(F.lit(None).cast("double")))).over(
-                w.rowsBetween(-(tail - 1), 0)
+            "_recent": F.flatten(
+                F.collect_list(F.array(F.col("amount").cast("double"))).over(w.rowsBetween(-(tail - 1), 0))
             ),
         }
-    ).withColumn("_recent", F.flatten("_recent"))
-    last_key = F.struct(*[F.col(c) for c in ("event_time", "sequence_index", "transaction_id", TIE)])
-    summary = local.groupBy(CARD, SEG).agg(
+    )
+    if run_gap is not None:
+        # Run starts seen inside the segment; the first row's status needs the carry.
+        inner_start = (F.col("_idx") > 0) & (_seconds(F.col("event_time"), F.col("_prev_t")) > F.lit(float(run_gap)))
+        local = local.withColumns(
+            {
+                "_lstart": F.max(F.when(inner_start, order_key())).over(upto),
+                "_fkey": F.first(order_key()).over(upto),
+            }
+        )
+    local = materialized(local, "card-history")
+
+    aggs = [
         F.count(F.lit(1)).alias("_n"),
         F.max("event_time").alias("_last_t"),
-        F.max_by("_recent", last_key).alias("_last_recent"),
-    )
+        F.max_by("_recent", order_key()).alias("_last_recent"),
+    ]
+    if run_gap is not None:
+        aggs += [F.min("event_time").alias("_first_t"), F.min(order_key()).alias("_first_key"),
+                 F.max("_lstart").alias("_seg_lstart")]
+    summary = boundary_summary(local, aggs)
     before = Window.partitionBy(CARD).orderBy(SEG)
-    carry = summary.select(
-        CARD,
-        SEG,
-        F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    prior = before.rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = [
+        F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_offset"),
         F.lag("_last_t").over(before).alias("_carry_t"),
         F.flatten(F.collect_list("_last_recent").over(before.rowsBetween(-(tail - 1), -1))).alias("_carry_recent"),
-    )
-    joined = local.join(carry, [CARD, SEG], "left")
+    ]
+    if run_gap is not None:
+        prev_t = F.lag("_last_t").over(before)
+        first_starts = prev_t.isNull() | (_seconds(F.col("_first_t"), prev_t) > F.lit(float(run_gap)))
+        summary = summary.withColumn(
+            "_own_start", F.coalesce(F.col("_seg_lstart"), F.when(first_starts, F.col("_first_key")))
+        )
+        carry_cols.append(F.max("_own_start").over(prior).alias("_carry_start"))
+    carry = summary.select(CARD, SEG, *carry_cols)
+
+    joined = _attach(local, carry)
     gap = F.when(F.col("_idx") == 0, F.col("_carry_t")).otherwise(F.col("_prev_t"))
-    seconds = (F.unix_micros("event_time") - F.unix_micros(gap)).cast("double") / F.lit(1_000_000.0)
-    full = F.concat(F.when(F.col("_idx") < tail - 1, F.col("_carry_recent")).otherwise(F.array().cast("array<double>")), F.col("_recent"))
+    seconds = _seconds(F.col("event_time"), gap)
+    empty = F.array().cast("array<double>")
+    carried = F.coalesce(F.col("_carry_recent"), empty)
+    full = F.concat(F.when(F.col("_idx") < tail - 1, carried).otherwise(empty), F.col("_recent"))
     recent = F.slice(full, F.greatest(F.size(full) - F.lit(tail - 1), F.lit(1)), tail)
-    return joined.withColumns(
-        {
-            "prior_txns": (F.col("_offset") + F.col("_idx")).cast("bigint"),
-            "seconds_since_last": seconds,
-            "rapid": F.coalesce(seconds < F.lit(30.0), F.lit(False)),
-            "recent_amounts": recent,
-        }
-    ).drop("_idx", "_prev_t", "_recent", "_offset", "_carry_t", "_carry_recent")
+    out = {
+        "prior_txns": (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_idx")).cast("bigint"),
+        "seconds_since_last": seconds,
+        "rapid": F.coalesce(seconds < F.lit(float(rapid_seconds)), F.lit(False)),
+        "recent_amounts": recent,
+    }
+    if run_gap is not None:
+        first_gap = _seconds(F.col("_fkey.event_time"), F.col("_carry_t"))
+        first_starts = F.col("_carry_t").isNull() | (first_gap > F.lit(float(run_gap)))
+        out["run_start"] = F.coalesce(
+            F.col("_lstart"), F.when(first_starts, F.col("_fkey")).otherwise(F.col("_carry_start"))
+        )
+    drop = ["_idx", "_prev_t", "_recent", "_offset", "_carry_t", "_carry_recent", "_lstart", "_fkey", "_carry_start"]
+    return joined.withColumns(out).drop(*drop)
+
+
+def with_trailing_count(
+    rows: DataFrame, seconds: int, out: str = "txns_in_window", partitions: int | None = None
+) -> DataFrame:
+    """Count the card's rows with event time in ``[t - seconds, t]`` for each row.
+
+    Each row enters the count at its event time and leaves it by an expiry
+    marker at ``t + seconds`` that sorts after rows of the same instant, so
+    the count is one running sum of +1/-1 in ``(time, kind)`` order.  Rows of
+    one ``(card, instant)`` share a range key and so a segment, which lets a
+    RANGE frame include all of them.
+    """
+    cols = rows.columns
+    real = rows.withColumns({"_t": F.col("event_time"), "_kind": F.lit(0), "_w": F.lit(1), "_real": F.lit(True)})
+    expiry = rows.select(
+        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) if c != CARD else F.col(CARD) for c in cols],
+        (F.col("event_time") + F.make_dt_interval(secs=F.lit(seconds))).alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.lit(-1).alias("_w"),
+        F.lit(False).alias("_real"),
+    )
+    order = [F.col("_t").asc(), F.col("_kind").asc()]
+    seg = segmented(real.unionByName(expiry), order, partitions)
+    w = Window.partitionBy(CARD, SEG).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = materialized(seg.withColumn("_run", F.sum("_w").over(w)), "card-trailing")
+    summary = boundary_summary(local, [F.sum("_w").alias("_segsum")])
+    before = Window.partitionBy(CARD).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(CARD, SEG, F.coalesce(F.sum("_segsum").over(before), F.lit(0)).alias("_offset"))
+    return (
+        _attach(local.where(F.col("_real")), carry)
+        .withColumn(out, (F.col("_run") + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint"))
+        .select(*cols, out)
+    )
