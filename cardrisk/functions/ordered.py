@@ -5,6 +5,9 @@ single task.  Instead the rows are range-partitioned on the order (Spark
 samples the keys, so hot values are split), summed within each range, and
 each range gets the total of the ranges before it from a table with one row
 per range, which is small by construction and broadcast.
+
+Range bounds are sampled, so the ranged rows are written once and both the
+per-range totals and the rows are read from that table.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.sources.sinks import materialized
+
 RANGE_COL = "_range"
 
 
@@ -31,8 +36,10 @@ def running_sums(
     tmp = {f"_v_{k}": v for k, v in values.items()}
     ranged = df.withColumns(tmp).repartitionByRange(n, *order).withColumn(RANGE_COL, F.spark_partition_id())
     local = Window.partitionBy(RANGE_COL).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_local = ranged.withColumns({f"_c_{k}": F.sum(f"_v_{k}").over(local) for k in values})
-    totals = ranged.groupBy(RANGE_COL).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
+    with_local = materialized(
+        ranged.withColumns({f"_c_{k}": F.sum(f"_v_{k}").over(local) for k in values}), "running-sums"
+    )
+    totals = with_local.groupBy(RANGE_COL).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
     before = Window.orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         RANGE_COL, *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values]

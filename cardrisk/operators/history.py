@@ -25,8 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.timeparse import parse_event_time
-from cardrisk.session import work_path
-from cardrisk.sources.sinks import write_table
+from cardrisk.sources.sinks import materialized
 
 CARD = "card_number"
 SEG = "_seg"
@@ -71,17 +70,6 @@ def segmented(rows: DataFrame, order: list[Column], partitions: int | None = Non
     return rows.repartitionByRange(n, F.col(CARD), *order).withColumn(SEG, F.spark_partition_id())
 
 
-def materialized(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and read it back.
-
-    This fixes sampled range bounds for every later use and cuts the lineage,
-    so a lost executor never re-samples them.
-    """
-    path = work_path(df.sparkSession, name)
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
-
-
 def boundary_summary(seg: DataFrame, aggs: list[Column]) -> DataFrame:
     """``aggs`` per ``(card, segment)``, only for cards present in several segments.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.session import work_path
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: str = "table") -> None:
     """Write Parquet at ``path``.
@@ -25,6 +27,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Used where a plan reads the same rows twice and they must be the same
+    rows both times (for example after a sampled range partitioning); it also
+    cuts the lineage, so a lost executor never recomputes them differently.
+    """
+    path = work_path(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Set rejected rows aside with their reason, replacing an earlier attempt."""
     write_table(rejected, path, replace="table")
