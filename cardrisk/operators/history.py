@@ -30,16 +30,20 @@ from cardrisk.sources.sinks import materialized
 CARD = "card_number"
 SEG = "_seg"
 TIE = "_tie"
-KEY_COLUMNS = ("event_time", "sequence_index", "transaction_id", "_amt_key", TIE)
+KEY_COLUMNS = ("event_time", "sequence_index", "transaction_id", "_amt_key", "merchant_category", "merchant", "country", TIE)
 
 
 def history_order() -> list[Column]:
-    """The history order; rows tied on it go by amount (nulls first), then a content hash."""
+    """The history order; rows tied on it go by amount, category, merchant and country
+    (nulls first), then a content hash."""
     return [
         F.col("event_time").asc(),
         F.col("sequence_index").asc(),
         F.col("transaction_id").asc_nulls_first(),
         F.col("_amt_key").asc_nulls_first(),
+        F.col("merchant_category").asc_nulls_first(),
+        F.col("merchant").asc_nulls_first(),
+        F.col("country").asc_nulls_first(),
         F.col(TIE).asc(),
     ]
 

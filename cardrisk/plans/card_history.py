@@ -80,7 +80,8 @@ WHERE card_number IS NOT NULL AND event_time IS NOT NULL
 """
 
 _HISTORY_WINDOW = (
-    "PARTITION BY card_number ORDER BY event_time, sequence_index, transaction_id NULLS FIRST, amount NULLS FIRST"
+    "PARTITION BY card_number ORDER BY event_time, sequence_index, transaction_id NULLS FIRST, amount NULLS FIRST, "
+    "merchant_category NULLS FIRST, merchant NULLS FIRST, country NULLS FIRST"
 )
 
 CARD_ACTIVITY_SQL = f"""
