@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators import reports, scoring
+from cardrisk.session import work_path
+from cardrisk.sources.sinks import export_json as write_json
 from cardrisk.sources.tables import read_table
 
 
@@ -32,6 +34,16 @@ def top_countries(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_countries(read_table(spark, folder, "txn_store"))
 
 
+def export_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the store as JSON lines for the dashboard; returns the written lines.
+
+    Decimals are written as numbers and timestamps as ISO text in UTC.
+    """
+    path = work_path(spark, "store-json")
+    write_json(read_table(spark, folder, "txn_store"), path)
+    return spark.read.text(path)
+
+
 def latest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_transactions(read_table(spark, folder, "txn_store"))
 

@@ -32,3 +32,18 @@ def test_report_matches_sql(spark, sf_dir, name, job, sql, ordered):
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql, ordered):
     assert_same(job(spark, odd_dir), odd_dir, sql, ordered=ordered)
+
+
+def test_export_json_round_trip(spark, sf_dir):
+    import json
+
+    from cardrisk.sources.tables import read_table
+
+    lines = jobs.export_json(spark, sf_dir).collect()
+    store = read_table(spark, sf_dir, "txn_store")
+    assert len(lines) == store.count()
+    first = json.loads(lines[0].value)
+    assert set(first) == set(store.columns)
+    assert isinstance(first["fraud_score"], (int, float)) and isinstance(first["processed_at"], str)
+    ids = {json.loads(r.value)["transaction_id"] for r in lines}
+    assert ids == {r.transaction_id for r in store.select("transaction_id").collect()}
