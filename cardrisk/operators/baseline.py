@@ -41,6 +41,7 @@ from pyspark.sql.types import (
 )
 
 from cardrisk.operators.history import CARD, KEY_COLUMNS, SEG, history_order, order_key, segmented
+from cardrisk.session import ship_package
 from cardrisk.sources.sinks import materialized
 
 CAP = 5000.0
@@ -214,6 +215,7 @@ def _resolve(summaries: list, bounds: tuple[float, float]) -> dict[int, float]:
 def with_spend_baseline(rows: DataFrame, start: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``avg_before`` and ``avg_after`` to history rows (from ``card_rows``)."""
     spark = rows.sparkSession
+    ship_package(spark)
     keyed = rows.withColumn("_rid", F.concat_ws("|", F.col(CARD), F.col("_tie").cast("string"),
                                                 F.col("event_time").cast("string"), F.col("_amt_key").cast("string")))
     info = start.select(CARD, F.col("start_avg_amount").alias("_start"), "_first_key")

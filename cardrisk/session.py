@@ -44,3 +44,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Operators that run pandas functions on executors call this; the package
+    folder is sent with ``addFile`` and workers put the files root on their path.
+    """
+    import os
+
+    import cardrisk
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    sc.addFile(os.path.dirname(os.path.abspath(cardrisk.__file__)), recursive=True)
+    _SHIPPED.add(app)
