@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import lengths, mixing, packing, secrets
+from cardrisk.llm import lengths, mixing, packing, secrets, toxicity
 from cardrisk.sources.tables import read_table
 
 
@@ -40,3 +40,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(_listed(F.filter(spans, lambda s: s["kind"] != "opaque")), 256).alias("base_sha256"), _listed(spans).alias("spans"),
         F.size(F.filter(spans, lambda s: s["live"])).cast("long").alias("n_live"),
     )
+
+
+def _remainder(doc_id: str = "doc_id") -> Column:
+    """The fold of a document: the CRC-32 of its id's digits, modulo 5."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labelled documents outside fold 0."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").where(_remainder() != 0))
+    # Only the score leaves the task, not the text.
+    scored = toxicity.score(docs, model, keep=("doc_id",))
+    return scored.select("doc_id", F.coalesce(_remainder() == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
