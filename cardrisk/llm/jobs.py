@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import lengths, mixing, packing, secrets, toxicity
+from cardrisk.llm import lengths, mixing, near_duplicates, packing, secrets, toxicity
 from cardrisk.sources.tables import read_table
 
 
@@ -54,3 +54,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     # Only the score leaves the task, not the text.
     scored = toxicity.score(docs, model, keep=("doc_id",))
     return scored.select("doc_id", F.coalesce(_remainder() == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document that shares 85 % of its three-word shingles with another."""
+    groups = near_duplicates.near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"), words_each=3, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")

@@ -115,3 +115,16 @@ def taken_texts(text: Column, passes: Column, cuts: Column, size: Column) -> Col
     cut = lambda c: F.when(c["end"] - c["start"] == size, text).otherwise(
         F.array_join(F.slice(words, (c["start"] + 1).cast("int"), (c["end"] - c["start"]).cast("int")), ""))
     return F.concat(F.array_repeat(text, passes.cast("int")), F.transform(cuts, cut))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, most: int = 2,
+                    block_words: int = 32, shard_docs: int = 50_000, seed: int = 17) -> DataFrame:
+    """The columns of ``docs`` with one row for each text that ``mix`` takes; documents of which it takes nothing have none."""
+    names = docs.columns
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"))
+    numbered = materialized(numbered, "mix-documents")
+    sizes = numbered.select("row", "doc.doc_id", "doc.source", F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    taken = mix_sizes(materialized(sizes, "mix-sizes"), weights, total_share, most, block_words, shard_docs, seed).where("taken > 0")
+    texts = numbered.join(taken.select("row", "size", "passes", "cuts"), "row")
+    texts = texts.withColumn("text", F.explode(taken_texts(F.col("doc.text"), F.col("passes"), F.col("cuts"), F.col("size"))))
+    return texts.select(*[F.col("text") if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in names])
