@@ -34,3 +34,14 @@ def components(links: DataFrame) -> DataFrame:
         links = joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", "m")).distinct()
         links = materialized(links, "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def named(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with ``component_id``, the smallest ``name`` in its ``group``, and ``kept``, true for one row of that name.
+
+    Null names come last.  ``row`` tells rows of one name apart and ``group`` is dropped.
+    """
+    rows = materialized(rows, "groups")
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col(name).isNull().alias("none"), name, "row")).alias("first"))
+    joined = rows.join(first, "group").withColumns({"component_id": F.col(f"first.{name}"), "kept": F.col("row") == F.col("first.row")})
+    return joined.drop("group", "first")

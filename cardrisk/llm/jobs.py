@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import lengths, mixing, near_duplicates, packing, secrets, toxicity
+from cardrisk.llm import lengths, mixing, near_duplicates, nearest, packing, secrets, toxicity, vector_links
+from cardrisk.llm.vectors import usable
 from cardrisk.sources.tables import read_table
 
 
@@ -60,3 +61,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document that shares 85 % of its three-word shingles with another."""
     groups = near_duplicates.near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"), words_each=3, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best inner products of every hundredth embedding with all others, in steps of 1/1024."""
+    vector = F.col("embedding").cast("array<double>")
+    whole = F.transform(vector, lambda x: F.floor(x * 1024).cast("double"))
+    vectors = read_table(spark, folder, "embeddings").where(usable(vector)).select(F.col("vec_id").alias("id"), whole.alias("v"))
+    return nearest.top_k(vectors, F.col("id") % 100 == 0).withColumnRenamed("id", "vec_id")
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each embedding that another of its label matches with a cosine of 0.98 or more."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return vector_links.vector_groups(vectors).select(F.col("id").alias("vec_id"), "n_links", "component_id", "kept")

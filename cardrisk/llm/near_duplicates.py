@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.components import components
+from cardrisk.llm.components import components, named
 from cardrisk.llm.words import codes, column, in_batches, prepare, split_words
 from cardrisk.sources.sinks import materialized
 
@@ -208,9 +208,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     grouped = components(links)
 
     placed = members.join(grouped.withColumnRenamed("node", "class"), "class", "left").select("row", F.coalesce("component", "class").alias("group"))
-    placed = materialized(signed.select("row", "doc_id", "n_shingles").join(placed, "row", "left").withColumn("group", F.coalesce("group", "row")), "groups")
-    first = placed.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first"))
-    return placed.join(first, "group").select("row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))
+    return named(signed.select("row", "doc_id", "n_shingles").join(placed, "row", "left").withColumn("group", F.coalesce("group", "row")), "doc_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
