@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import lengths, mixing, near_duplicates, nearest, packing, secrets, toxicity, vector_links
+from cardrisk.llm import context_tree, lengths, mixing, near_duplicates, nearest, packing, secrets, toxicity, vector_links
 from cardrisk.llm.vectors import usable
 from cardrisk.sources.tables import read_table
 
@@ -75,3 +75,10 @@ def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each embedding that another of its label matches with a cosine of 0.98 or more."""
     vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
     return vector_links.vector_groups(vectors).select(F.col("id").alias("vec_id"), "n_links", "component_id", "kept")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is under a model of the documents outside fold 1."""
+    docs = read_table(spark, folder, "documents")
+    scored = context_tree.score(docs, _remainder() != 1)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
