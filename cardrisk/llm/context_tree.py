@@ -12,7 +12,7 @@ from cardrisk.llm.words import codes, prepare, split_words, spread, sums
 from cardrisk.sources.sinks import materialized
 
 #: Bytes of context at most; a context and its next byte fill one number.
-DEPTH = 5
+DEPTH = 6
 #: The byte before and after each word, and the one after each text.
 SPACE, END = 32, 10
 
@@ -70,7 +70,7 @@ class Trees:
 
 
 def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of each word and the space after it: the byte with up to five bytes before it, from the space before the word on."""
+    """For every byte of each word and the space after it: the byte with up to six bytes before it, from the space before the word on."""
     words = words.cast(pa.large_binary())
     ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
     data = np.frombuffer(words.buffers()[2], np.uint8) if words.buffers()[2] else np.zeros(0, np.uint8)
@@ -106,7 +106,7 @@ def score(docs: DataFrame, training: Column, group_chars: int = 24_000_000) -> D
     """The log10 probability of every whole text under a model of the ``training`` rows' texts.
 
     A text is its lower-cased words, each followed by a space, and an end.  Each byte is
-    eight binary decisions.  For every decision, trees over the up to five bytes before it
+    eight binary decisions.  For every decision, trees over the up to six bytes before it
     (not beyond the space before the word) weigh Krichevsky-Trofimov estimates of all depths.
     ``base_score`` is the add-half estimate over whole words and the end.
 
