@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import context_tree, lengths, mixing, near_duplicates, nearest, packing, secrets, toxicity, vector_links
+from cardrisk.llm import context_tree, lengths, mixing, near_duplicates, nearest, packing, repeats, secrets, toxicity, vector_links
 from cardrisk.llm.vectors import usable
 from cardrisk.sources.tables import read_table
 
@@ -82,3 +82,10 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     scored = context_tree.score(docs, _remainder() != 1)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that the documents hold more than once."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda s, x: s + x["stop"] - x["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept_text", 256).alias("kept_sha256"))
