@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
+from zipfile import ZipFile
 
 from pyspark.sql import SparkSession
 
@@ -52,16 +54,18 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
 
-    Operators that run pandas functions on executors call this; the package
-    folder is sent with ``addFile`` and workers put the files root on their path.
+    Operators that run Python functions on executors call this.  The package
+    goes out as a zip file, which Spark hands to executors on other machines.
     """
-    import os
-
     import cardrisk
 
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    sc.addFile(os.path.dirname(os.path.abspath(cardrisk.__file__)), recursive=True)
-    _SHIPPED.add(app)
+    package = Path(cardrisk.__file__).resolve().parent
+    packed = f"{tempfile.mkdtemp(prefix='cardrisk-package-')}/cardrisk.zip"
+    with ZipFile(packed, "w") as z:
+        for file in sorted(package.rglob("*.py")):
+            z.write(file, file.relative_to(package.parent))
+    sc.addPyFile(packed)
+    _SHIPPED.add(sc.applicationId)
