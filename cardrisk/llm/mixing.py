@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from cardrisk.llm.words import WORD
 from cardrisk.sources.sinks import materialized
 
-ALL = Window.partitionBy()
-
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: float, most: float) -> DataFrame:
     """One row per source: ``source``, ``source_size`` and the words it should give (``target``).
@@ -23,14 +21,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: fl
     fullest = Window.orderBy("_ratio", F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     cycle = F.array(*[F.lit(float(w)) for w in weights])
     before = lambda c: F.coalesce(F.sum(c).over(fullest), F.lit(0.0))
-    all_words = F.lit(total_share) * F.sum("source_size").over(ALL)
-    full = lambda c, flag: F.sum(F.when(F.col("_full") == F.lit(flag), F.col(c)).otherwise(0.0)).over(ALL)
+    all_words = F.lit(total_share) * F.sum("source_size").over(Window.partitionBy())
+    full = lambda c, flag: F.sum(F.when(F.col("_full") == F.lit(flag), F.col(c)).otherwise(0.0)).over(Window.partitionBy())
     return (
         sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
         .withColumn("_weight", F.get(cycle, ((F.row_number().over(turn) - 1) % len(weights)).cast("int")))
         .withColumn("_most", F.col("source_size") * F.lit(float(most)))
         .withColumn("_ratio", F.col("_most") / F.col("_weight"))
-        .withColumn("_full", F.col("_ratio") * (F.sum("_weight").over(ALL) - before("_weight")) <= all_words - before("_most"))
+        .withColumn("_full", F.col("_ratio") * (F.sum("_weight").over(Window.partitionBy()) - before("_weight")) <= all_words - before("_most"))
         .withColumn("target", F.when(F.col("_full"), F.col("_most")).otherwise((all_words - full("_most", True)) * F.col("_weight") / full("_weight", False)))
         .select("source", "source_size", "target")
     )
@@ -43,9 +41,9 @@ def apportion(claims: DataFrame, key: list[str], claim: str, seats: Column) -> D
     are missing or too many are settled by the next or last quotients.  The order of
     ``key`` breaks ties.  ``claims`` has one row per shard, and so have the windows.
     """
-    started = claims.withColumns({"_seats": seats.cast("long"), "_all": F.sum(claim).over(ALL)})
+    started = claims.withColumns({"_seats": seats.cast("long"), "_all": F.sum(claim).over(Window.partitionBy())})
     started = started.withColumn("_start", F.when(F.col(claim) > 0, F.floor(F.col(claim) * F.col("_seats") / F.col("_all") + 0.5)).otherwise(0).cast("long"))
-    started = started.withColumn("_missing", F.col("_seats") - F.sum("_start").over(ALL))
+    started = started.withColumn("_missing", F.col("_seats") - F.sum("_start").over(Window.partitionBy()))
     most = F.ceil(F.abs("_missing") * F.col(claim) / F.col("_all")).cast("int") + 1
     steps = started.where(F.col(claim) > 0).withColumn("_step", F.explode(F.sequence(F.lit(1), most)))
     next_up = F.col(claim) / (2 * (F.col("_start") + F.col("_step")) - 1)
@@ -86,7 +84,7 @@ def mix_sizes(sizes: DataFrame, weights: tuple[float, ...], total_share: float,
     dealt = known.select("d.*", F.pmod(lot, F.col("_shards")).cast("int").alias("_shard"), F.xxhash64(F.lit(seed + 1), "d.doc_id").alias("_lot"))
     claims = dealt.groupBy("source", "_shard").agg(F.sum("size").alias("_words")).alias("c").join(targets, F.col("c.source").eqNullSafe(F.col("t.source")))
     claims = claims.select("c.*", "source_size", "target", F.when(F.col("source_size") > 0, F.col("target") * F.col("_words") / F.col("source_size")).otherwise(0.0).alias("_claim"))
-    seats = F.greatest(F.round(F.sum("_claim").over(ALL) / block_words), F.lit(1.0))
+    seats = F.greatest(F.round(F.sum("_claim").over(Window.partitionBy()) / block_words), F.lit(1.0))
     quotas = apportion(claims, ["source", "_shard"], "_claim", seats)
     quotas = quotas.withColumn("_take", F.least(F.col("quota") * block_words, F.col("_words") * most))
     quotas = quotas.withColumns({
