@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.session import work_path
 
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: str = "table") -> None:
     """Write Parquet at ``path``.
@@ -27,7 +33,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
-def materialized(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialized`` writes in this block when it ends.
+
+    Those made with ``lasting`` stay, so a block may return a plan that reads only them.
+    """
+    made: list[str] = []
+    before = _PASSING.set(made)
+    try:
+        yield
+    finally:
+        _PASSING.reset(before)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+def materialized(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Used where a plan reads the same rows twice and they must be the same
@@ -35,6 +58,8 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     cuts the lineage, so a lost executor never recomputes them differently.
     """
     path = work_path(df.sparkSession, name)
+    if not lasting and (made := _PASSING.get()) is not None:
+        made.append(path)
     write_table(df, path)
     return df.sparkSession.read.parquet(path)
 
