@@ -41,7 +41,7 @@ def named(rows: DataFrame, name: str) -> DataFrame:
 
     Null names come last.  ``row`` tells rows of one name apart and ``group`` is dropped.
     """
-    rows = materialized(rows, "groups")
+    rows = materialized(rows, "groups", lasting=True)
     first = rows.groupBy("group").agg(F.min(F.struct(F.col(name).isNull().alias("none"), name, "row")).alias("first"))
     joined = rows.join(first, "group").withColumns({"component_id": F.col(f"first.{name}"), "kept": F.col("row") == F.col("first.row")})
     return joined.drop("group", "first")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.components import components, named
 from cardrisk.llm.words import codes, column, in_batches, prepare, split_words
-from cardrisk.sources.sinks import materialized
+from cardrisk.sources.sinks import materialized, passing_tables
 
 #: Bands times values per band; every permutation gives two values.
 BANDS, BAND_ROWS = 24, 5
@@ -173,21 +173,8 @@ def _rest(families: DataFrame, grouped: DataFrame, sets: DataFrame, percent: int
     return met.groupBy("family", "i", "j").applyInPandas(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose sets of ``words_each``-word shingles share ``percent`` hundredths or more of their union.
-
-    Returns per row ``row``, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable by
-    links) and ``kept`` (true for one row of each group, one with that id).  Rows without words
-    link with nothing and are kept.  A row without a ``doc_id`` links like any other but names a
-    group only if all its ids are null; repeated rows are copies, of which one is kept.
-
-    Equal sets are one class from the start.  Classes that share a band key are candidates, a
-    pair at the threshold with a chance above 0.9999; each link is confirmed on whole sets.  In a band, every
-    class first meets the one that shares most bands with others, which ties up
-    large groups of copies with one link each.  Groups that stay apart although bands
-    connect them then meet in blocks.
-    """
-    signed = signatures(docs, words_each)
+def _grouped(signed: DataFrame, percent: int) -> DataFrame:
+    """The group of every row of ``signatures``."""
     full = signed.where("n_shingles > 0")
     name = ["n_shingles", "name", "second"]
     classes = full.groupBy(*name).agg(F.min("row").alias("class"))
@@ -199,7 +186,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     central = banded.groupBy("row").agg(F.sum("size").alias("company"))
     hubs = banded.join(central, "row").groupBy("key").agg(F.max(F.struct("company", "row")).alias("hub")).select("key", F.col("hub.row").alias("b"))
     tried = materialized(banded.select("key", F.col("row").alias("a")).join(hubs, "key").where("a <> b").select("a", "b").distinct(), "star-pairs")
-    candidates = materialized(own.select("row", "hashes").join(banded.select("row").distinct(), "row", "left_semi"), "candidate-sets")
+    candidates = materialized(signed.select("row", "hashes").join(banded.select("row").distinct(), "row", "left_semi"), "candidate-sets")
     links = materialized(_confirmed(tried, candidates, percent), "confirmed-links")
     related = components(tried)
     families = related.select(F.col("node").alias("row"), F.col("component").alias("family"))
@@ -211,6 +198,24 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     return named(signed.select("row", "doc_id", "n_shingles").join(placed, "row", "left").withColumn("group", F.coalesce("group", "row")), "doc_id")
 
 
+def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose sets of ``words_each``-word shingles share ``percent`` hundredths or more of their union.
+
+    Returns per row ``row``, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable by
+    links) and ``kept`` (true for one row of each group, one with that id).  Rows without words
+    link with nothing and are kept.  A row without a ``doc_id`` links like any other but names a
+    group only if all its ids are null; repeated rows are copies, of which one is kept.
+
+    Equal sets are one class from the start.  Classes that share a band key are candidates, a
+    pair at the threshold with a chance above 0.9999; each link is confirmed on whole sets.  In a band, every
+    class first meets the one that shares most bands with others, which ties up
+    large groups of copies with one link each.  Groups that stay apart although bands
+    connect them then meet in blocks.
+    """
+    with passing_tables(docs.sparkSession):
+        return _grouped(signatures(docs, words_each), percent)
+
+
 def drop_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates."""
     names = docs.columns
