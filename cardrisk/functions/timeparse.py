@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,8 @@ def parse_event_time(text: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Timestamp to epoch seconds as a double, keeping microseconds."""
     return F.unix_micros(ts).cast("double") / F.lit(1_000_000.0)
+
+
+def time_of_run() -> Column:
+    """The present instant as one fixed timestamp, whatever the time zones of this machine and the session."""
+    return F.timestamp_micros(F.lit(time.time_ns() // 1000))

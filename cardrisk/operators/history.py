@@ -57,10 +57,11 @@ def card_rows(records: DataFrame) -> DataFrame:
     """Distinct records with a card and a parseable event time."""
     unique = records.dropDuplicates()
     cols = unique.columns
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in cols])  # a hash passes over nulls
     return (
         unique.withColumn("event_time", parse_event_time(F.col("timestamp")))
         .where(F.col(CARD).isNotNull() & F.col("event_time").isNotNull())
-        .withColumns({"_amt_key": F.col("amount").cast("double"), TIE: F.xxhash64(*[F.col(c) for c in cols])})
+        .withColumns({"_amt_key": F.col("amount").cast("double"), TIE: F.xxhash64(*[F.col(c) for c in cols], missing)})
     )
 
 

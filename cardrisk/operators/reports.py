@@ -17,6 +17,9 @@ from cardrisk.functions.numeric import ratio_half_up, round_binary, units
 from cardrisk.functions.ordered import running_sums
 from cardrisk.operators.scoring import LABEL_FRAUD, LABEL_LEGIT, LABEL_SUSPICIOUS, LABELS, latency_ms
 
+#: From here on, mean amounts are taken in floating point.
+LARGE_AMOUNT = 1e12
+
 
 def _is(label: str) -> Column:
     return F.col("fraud_label") == F.lit(label)
@@ -232,8 +235,16 @@ def current_merchant_stats(changelog: DataFrame) -> DataFrame:
     )
 
 
-def window_aggregates(amount_units: Column, score_units: Column) -> list[Column]:
-    """Aggregates of one merchant window; amounts in cents, scores in thousandths."""
+def window_aggregates(amount: Column, score_units: Column) -> list[Column]:
+    """Aggregates of one merchant window; scores in thousandths.
+
+    Amounts are summed exactly in millionths, unless one is too large for that.
+    """
+    amount = F.when(~F.isnan(amount.cast("double")), amount)
+    size = F.abs(amount.cast("double"))
+    millionths = F.sum(F.when(size < LARGE_AMOUNT, units(F.when(size < LARGE_AMOUNT, amount), 6)))
+    exact = ratio_half_up(millionths, F.count(amount) * F.lit(1_000_000), 2)
+    mean = F.when(F.max(size) >= LARGE_AMOUNT, F.avg(amount.cast("double"))).otherwise(exact)
     total = F.count(F.lit(1))
     fraud = F.count_if(_is(LABEL_FRAUD))
     return [
@@ -241,7 +252,7 @@ def window_aggregates(amount_units: Column, score_units: Column) -> list[Column]
         fraud.alias("fraud_count"),
         F.count_if(_is(LABEL_SUSPICIOUS)).alias("suspicious_count"),
         ratio_half_up(fraud, total, 4).alias("fraud_rate"),
-        ratio_half_up(F.sum(amount_units), F.count(amount_units) * F.lit(100), 2).alias("avg_amount"),
+        mean.alias("avg_amount"),
         ratio_half_up(F.sum(score_units), F.count(score_units) * F.lit(1000), 3).alias("avg_fraud_score"),
     ]
 
@@ -252,13 +263,11 @@ def merchant_window_stats(rows: DataFrame, time_col: str = "timestamp", size: st
     ``amount`` may be a decimal or a double (NaN is skipped); ``fraud_score`` is
     taken at 3 decimals.  The same expression runs on a streaming DataFrame.
     """
-    amount = F.col("amount")
-    amount_units = F.when(~F.isnan(amount.cast("double")), units(amount, 2))
     score_units = units(F.col("fraud_score"), 3)
     grouped = rows.where(F.col(time_col).isNotNull()).groupBy(
         F.window(F.col(time_col), size).alias("w"), "merchant", "merchant_category"
     )
-    return grouped.agg(*window_aggregates(amount_units, score_units)).select(
+    return grouped.agg(*window_aggregates(F.col("amount"), score_units)).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "merchant",

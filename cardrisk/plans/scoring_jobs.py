@@ -6,11 +6,10 @@ tables; tiers come from ``risk_lists`` on both sides.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.functions.timeparse import time_of_run
 from cardrisk.operators import reports, scoring, validation
 from cardrisk.rules import RuleSet, Tiers
 from cardrisk.session import work_path
@@ -72,7 +71,7 @@ def drop_seen_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_new_rows(
-    records: DataFrame, store: DataFrame, rules: RuleSet, processed_at: dt.datetime, batch_id: int
+    records: DataFrame, store: DataFrame, rules: RuleSet, processed_at: Column, batch_id: int
 ) -> DataFrame:
     """Accepted, unseen records as store rows, scored and stamped with the load."""
     accepted = validation.with_conformed(records).where(F.col("reason").isNull())
@@ -92,7 +91,7 @@ def scored_new_rows(
         "producer_label",
         F.col("actual_class").cast("int").alias("actual_class"),
         F.col("event_time").alias("timestamp"),
-        F.lit(processed_at).cast("timestamp").alias("processed_at"),
+        processed_at.alias("processed_at"),
         F.col("produced_at").cast("double").alias("produced_at"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
     )
@@ -115,7 +114,7 @@ def backfill(
     write_quarantine(rejected, quarantine_path)
     last = store.agg(F.max("batch_id")).first()[0]
     batch_id = (last or 0) + 1
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = time_of_run()
     new_rows = scored_new_rows(records, store, rules, now, batch_id)
     write_table(new_rows, load_path, replace="table")
     loaded = read_table(spark, load_path.rsplit("/", 1)[0], load_path.rsplit("/", 1)[1].removesuffix(".parquet"))

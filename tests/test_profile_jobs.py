@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardrisk.operators import baseline
+from cardrisk.operators import baseline, history
 from cardrisk.plans import profile_jobs as jobs
 from cardrisk.sources.tables import read_table
 from tests.oracle import assert_same
@@ -63,3 +63,11 @@ def test_score_with_profiles_uses_card_scores(spark, sf_dir):
     assert scored.count() == anomalies.count()
     assert scored.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
     assert scored.where(F.col("is_fraud") != (F.col("fraud_label") == "FRAUD")).count() == 0
+
+
+def test_records_that_differ_in_which_country_is_null_stay_two_rows(spark, sf_dir):
+    record = read_table(spark, sf_dir, "txn_records").where("card_number is not null and country is not null").limit(1)
+    fixed = record.withColumn("home_country", F.col("country"))
+    swapped = fixed.withColumn("country", F.lit(None).cast("string")).unionByName(fixed.withColumn("home_country", F.lit(None).cast("string")))
+    ties = history.card_rows(swapped).select(history.TIE).distinct()
+    assert ties.count() == 2

@@ -1,10 +1,13 @@
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.operators import reports
 from cardrisk.plans import stream_jobs as jobs
+from cardrisk.rules import RuleSet
 from cardrisk.sources.tables import read_table
 from cardrisk.streaming import live
 from tests.oracle import assert_same
@@ -73,7 +76,8 @@ def test_store_quarantine_and_metrics(spark, sf_dir, tmp_path):
     accepted = jobs.stream_dedupe_transactions(spark, sf_dir).count()
     assert quarantined > 0 and store.count() <= accepted
     metrics = spark.read.parquet(paths.metrics).collect()
-    assert sum(r.batch_size for r in metrics) == spark.read.parquet(paths.store).count()
+    decoded = live.with_status(read_table(spark, sf_dir, "txn_messages")).where("reason is null").count()
+    assert sum(r.batch_size for r in metrics) == decoded
     windows = spark.read.parquet(paths.changelog)
     assert windows.count() > 0
 
@@ -84,3 +88,26 @@ def test_bursts_and_anomalies_run(spark, sf_dir):
     scores = jobs.stream_anomaly_scores(spark, sf_dir)
     assert scores.where((F.col("anomaly_score") < 0) | (F.col("anomaly_score") > 1)).count() == 0
     assert scores.count() == scores.select("partition", "offset").distinct().count()
+
+
+def test_batches_without_new_rows_are_recorded_and_do_not_stop_the_job(spark, sf_dir, tmp_path):
+    topic = read_table(spark, sf_dir, "txn_messages")
+    good = topic.orderBy("partition", "offset").limit(50)
+    bad = good.withColumn("value", F.lit("not a message").cast(good.schema["value"].dataType))
+    paths = live.LivePaths(str(tmp_path / "live"))
+    started = time.time()
+    for number, batch in enumerate((bad, good, good)):  # undecodable, new and resent messages
+        live.store_batch(batch, number, RuleSet(), paths)
+    sizes = {r["batch_id"]: r["batch_size"] for r in spark.read.parquet(paths.metrics).collect()}
+    assert sizes[0] == 0 and sizes[1] == sizes[2] > 0
+    stored = spark.read.parquet(paths.store)
+    assert stored.select("batch_id").distinct().collect() == [(1,)]
+    assert started - 1 <= stored.select(F.unix_micros("processed_at") / 1e6).first()[0] <= time.time()
+
+
+def test_merchant_windows_average_tiny_and_huge_amounts(spark):
+    rows = [("a", 0.006), ("a", 0.006), ("a", 0.0), ("b", 1e30), ("b", None), ("c", float("nan")), ("c", 2.5)]
+    table = spark.createDataFrame(rows, "merchant string, amount double").withColumns({
+        "timestamp": F.timestamp_seconds(F.lit(0)), "merchant_category": F.lit("x"), "fraud_label": F.lit("legit"), "fraud_score": F.lit(0.1)})
+    means = {r["merchant"]: r["avg_amount"] for r in reports.merchant_window_stats(table).collect()}
+    assert means == {"a": 0.0, "b": 1e30, "c": 2.5}
