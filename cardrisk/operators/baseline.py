@@ -14,33 +14,27 @@ prefix sum.  A hot card is still spread over many tasks:
 2. Each segment runs its rows in order.  A card whose first row is in the
    segment starts from its known average.  The card continuing from the
    previous segment starts from the lowest and the highest average any row
-   can hold; the step is monotone, so the true average lies between those
-   two runs, and once they meet every later value is exact.  Each segment
-   reports a one-row summary: the continuing card's amounts before the runs
-   met (or its exact end if they met) and the last card's exact end.
-3. The driver walks the summaries (one per segment) and fixes each
+   can hold.  The step is monotone, so the true average lies between those
+   two runs, and each step brings them a fifth closer, down to a few cents
+   after some fifty amounts.  From there every average still possible is
+   followed.  Each segment reports one row: those first amounts, where each
+   possible average ended, and the last card's exact end.
+3. The driver walks these bounded reports (one per segment) and fixes each
    continuing card's true starting average.
-4. Each segment runs again from known starts and emits exact values.
+4. Each segment runs again from known starts and emits its rows with exact values.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DoubleType,
-    IntegerType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
-from cardrisk.operators.history import CARD, KEY_COLUMNS, SEG, history_order, order_key, segmented
+from cardrisk.operators.history import CARD, SEG, history_order, order_key, segmented
 from cardrisk.session import ship_package
 from cardrisk.sources.sinks import materialized
 
@@ -89,151 +83,148 @@ def step(a: float, amount: float | None, cap: float = CAP, alpha: float = ALPHA)
     return round(min((1.0 - alpha) * a + alpha * min(amount, cap), cap), 2)
 
 
-_SUMMARY = StructType(
-    [
-        StructField("seg", IntegerType()),
-        StructField("first_card", StringType()),
-        StructField("continues", BooleanType()),
-        StructField("met", BooleanType()),
-        StructField("met_end", DoubleType()),
-        StructField("pending", ArrayType(DoubleType())),
-        StructField("last_card", StringType()),
-        StructField("last_end", DoubleType()),
-    ]
-)
-
-_VALUES = StructType(
-    [
-        StructField("_rid", StringType()),
-        StructField("avg_before", DoubleType()),
-        StructField("avg_after", DoubleType()),
-    ]
+#: What a segment reports: the amounts until few averages of its continuing card remain
+#: possible, those averages and where each ended, and the end of its last card.
+_REPORT = (
+    "seg int, first_card string, continues boolean, amounts array<double>, possible array<double>, ends array<double>, "
+    "last_card string, last_end double"
 )
-
-
-def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values("_pos", kind="mergesort").reset_index(drop=True)
-
-
-def _amounts(pdf: pd.DataFrame) -> list:
-    return [None if pd.isna(x) else float(x) for x in pdf["amount"]]
-
-
-def _summarise(lo: float, hi: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = _ordered(pdf)
-        seg = int(pdf[SEG].iloc[0])
-        cards = pdf[CARD].tolist()
-        starts = pdf["_is_first"].tolist()
-        avgs = pdf["_start"].tolist()
-        amounts = _amounts(pdf)
-        first_card = cards[0]
-        continues = not starts[0]
-        met, met_end, pending = False, None, []
-        last_end = None
-        i, n = 0, len(pdf)
-        if continues:
-            a_lo, a_hi = lo, hi
-            while i < n and cards[i] == first_card:
-                x = amounts[i]
-                if not met:
-                    if x is not None and not math.isnan(x):
-                        pending.append(x)
-                    a_lo, a_hi = step(a_lo, x), step(a_hi, x)
-                    if a_lo == a_hi:
-                        met = True
-                else:
-                    a_lo = step(a_lo, x)
-                i += 1
-            met_end = a_lo if met else None
-        a = None
-        while i < n:
-            if i == 0 or cards[i] != cards[i - 1]:
-                a = 0.0 if avgs[i] is None or pd.isna(avgs[i]) else float(avgs[i])
-            a = step(a, amounts[i])
-            i += 1
-        last_card = cards[-1]
-        if last_card != first_card or not continues:
-            last_end = a
-        return pd.DataFrame(
-            [{"seg": seg, "first_card": first_card, "continues": continues, "met": met, "met_end": met_end,
-              "pending": pending if not met else [], "last_card": last_card, "last_end": last_end}]
-        )
+#: So many neighbouring averages are few enough to follow each.
+FEW = 10
+
+
+def _between(low: float, high: float) -> list[float]:
+    """Every rounded average from ``low`` to ``high``."""
+    found = [low]
+    while found[-1] < high:
+        found.append(max(round(found[-1] + 0.01, 2), math.nextafter(found[-1], math.inf)))
+    return found
+
+
+class Continued:
+    """The card that continues from the segment before, whose average is not known yet."""
+
+    def __init__(self, low: float, high: float):
+        self.low, self.high = low, high
+        self.amounts: list[float] = []
+        self.ends: dict[float, float] = {}
+
+    def add(self, amount: float | None) -> None:
+        if amount is None or math.isnan(amount):
+            return
+        if self.ends:
+            moved = {end: step(end, amount) for end in set(self.ends.values())}
+            self.ends = {start: moved[end] for start, end in self.ends.items()}
+            return
+        self.amounts.append(amount)
+        self.low, self.high = step(self.low, amount), step(self.high, amount)
+        if self.low == self.high or self.high - self.low < FEW * max(0.01, math.ulp(self.low)):
+            self.ends = {a: a for a in _between(self.low, self.high)}
+
+    @staticmethod
+    def end(report: dict, start: float) -> float:
+        """Where the card's average ends when it enters the segment at ``start``."""
+        if start == -math.inf:
+            return start
+        for amount in report["amounts"]:
+            start = step(start, amount)
+        return dict(zip(report["possible"], report["ends"])).get(start, start)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(batch.column(name).to_pylist() for name in (SEG, CARD, "_is_first", "_start", "amount")))
+
+
+def _own_start(start: float | None) -> float:
+    return 0.0 if start is None or math.isnan(start) else start
+
+
+def _reports(low: float, high: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, report, average, continued = [], None, None, None
+        for batch in batches:
+            for seg, card, is_first, start, amount in _rows(batch):
+                if report is None or report["seg"] != seg:
+                    report = {"seg": seg, "first_card": card, "continues": not is_first, "last_card": None}
+                    continued = report["continued"] = Continued(low, high)
+                    done.append(report)
+                if card == report["first_card"] and report["continues"]:
+                    continued.add(amount)
+                    continue
+                if card != report["last_card"]:
+                    report["last_card"], average = card, _own_start(start)
+                average = report["last_end"] = step(average, amount)
+        for report in done:
+            continued = report.pop("continued")
+            report |= {"amounts": continued.amounts, "possible": list(continued.ends), "ends": list(continued.ends.values())}
+            report.setdefault("last_end", None)
+        if done:
+            kinds = {"seg": pa.int32(), "first_card": pa.string(), "continues": pa.bool_(), "last_card": pa.string(), "last_end": pa.float64()}
+            names = ("seg", "first_card", "continues", "amounts", "possible", "ends", "last_card", "last_end")
+            yield pa.RecordBatch.from_pylist(done, pa.schema([(n, kinds.get(n, pa.list_(pa.float64()))) for n in names]))
 
     return run
 
 
-def _values(starts: dict[int, float]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = _ordered(pdf)
-        seg = int(pdf[SEG].iloc[0])
-        cards = pdf[CARD].tolist()
-        firsts = pdf["_is_first"].tolist()
-        avgs = pdf["_start"].tolist()
-        amounts = _amounts(pdf)
-        before, after = [], []
-        a = 0.0
-        for i in range(len(pdf)):
-            if i == 0 or cards[i] != cards[i - 1]:
-                if firsts[i] or i > 0:
-                    a = 0.0 if avgs[i] is None or pd.isna(avgs[i]) else float(avgs[i])
-                else:
-                    a = starts[seg]
-            before.append(a)
-            a = step(a, amounts[i])
-            after.append(a)
-        return pd.DataFrame({"_rid": pdf["_rid"], "avg_before": before, "avg_after": after})
+def _values(starts: dict[int, float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, average = None, 0.0
+        for batch in batches:
+            before, after = [], []
+            for seg, card, is_first, start, amount in _rows(batch):
+                if at != (seg, card):
+                    continues = not is_first and (at is None or at[0] != seg)
+                    at, average = (seg, card), starts[seg] if continues else _own_start(start)
+                before.append(average)
+                average = step(average, amount)
+                after.append(average)
+            kept = [n for n in batch.schema.names if n not in _HELPERS]
+            columns = [batch.column(n) for n in kept] + [pa.array(before, pa.float64()), pa.array(after, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "avg_before", "avg_after"])
 
     return run
 
 
-def _resolve(summaries: list, bounds: tuple[float, float]) -> dict[int, float]:
+def _resolve(reports: list[dict]) -> dict[int, float]:
     """Walk segments in order and fix each continuing card's start."""
     starts: dict[int, float] = {}
-    carried_card, carried = None, None
-    for s in sorted(summaries, key=lambda r: r["seg"]):
-        end_of_first = None
-        if s["continues"]:
-            if carried_card != s["first_card"] or carried is None:
-                raise RuntimeError(f"segment {s['seg']} continues a card the previous segment did not end with")
-            start = carried
-            starts[s["seg"]] = start
-            if s["met"]:
-                end_of_first = s["met_end"]
-            else:
-                a = start
-                for x in s["pending"]:
-                    a = step(a, x)
-                end_of_first = a
-        if s["last_end"] is not None:
-            carried_card, carried = s["last_card"], s["last_end"]
-        else:
-            carried_card, carried = s["first_card"], end_of_first
+    card, average = None, None
+    for r in sorted(reports, key=lambda r: r["seg"]):
+        if r["continues"]:
+            if card != r["first_card"]:
+                raise RuntimeError(f"segment {r['seg']} continues a card the previous segment did not end with")
+            starts[r["seg"]] = average
+            average = Continued.end(r, average)
+        if r["last_card"] is not None:
+            card, average = r["last_card"], r["last_end"]
     return starts
 
 
+_HELPERS = (SEG, "_pos", "_start", "_is_first")
+
+
 def with_spend_baseline(rows: DataFrame, start: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``avg_before`` and ``avg_after`` to history rows (from ``card_rows``)."""
-    spark = rows.sparkSession
-    ship_package(spark)
-    keyed = rows.withColumn("_rid", F.concat_ws("|", F.col(CARD), F.col("_tie").cast("string"),
-                                                F.col("event_time").cast("string"), F.col("_amt_key").cast("string")))
-    info = start.select(CARD, F.col("start_avg_amount").alias("_start"), "_first_key")
-    joined = keyed.join(info, CARD, "left").withColumn("_is_first", order_key().eqNullSafe(F.col("_first_key")))
-    cols = [CARD, *KEY_COLUMNS, "amount", "_start", "_is_first", "_rid"]
+    ship_package(rows.sparkSession)
+    info = start.select(CARD, F.nanvl("start_avg_amount", F.lit(0.0)).alias("_start"), "_first_key")
+    joined = (
+        rows.withColumn("amount", F.col("amount").cast("double"))
+        .join(info, CARD, "left")
+        .withColumn("_is_first", order_key().eqNullSafe(F.col("_first_key")))
+        .drop("_first_key")
+    )
     # Sorted within each segment, a monotonically increasing id numbers rows in history order.
-    ordered = segmented(joined.select(*cols), history_order(), partitions).sortWithinPartitions(CARD, *history_order())
-    seg = materialized(ordered.withColumn("_pos", F.monotonically_increasing_id()).drop(*KEY_COLUMNS), "spend-segments")
-    # Every average lies between these: starts, capped amounts and 0 bound each step.
-    b = seg.agg(F.min(F.least(F.coalesce("_start", F.lit(0.0)), F.lit(0.0))).alias("s_lo"),
-                F.max(F.greatest(F.coalesce("_start", F.lit(0.0)), F.lit(CAP))).alias("s_hi"),
-                F.min(F.when(~F.isnan("amount"), F.least(F.col("amount"), F.lit(CAP)))).alias("x_lo")).first()
-    lo = min(v for v in (b["s_lo"], b["x_lo"], 0.0) if v is not None)
-    hi = b["s_hi"] if b["s_hi"] is not None else CAP
-    summaries = seg.groupBy(SEG).applyInPandas(_summarise(lo, hi), schema=_SUMMARY).collect()
-    starts = _resolve([r.asDict() for r in summaries], (lo, hi))
-    values = seg.groupBy(SEG).applyInPandas(_values(starts), schema=_VALUES)
-    return keyed.join(values, "_rid").drop("_rid")
+    ordered = segmented(joined, history_order(), partitions).sortWithinPartitions(CARD, *history_order())
+    seg = materialized(ordered.withColumn("_pos", F.monotonically_increasing_id()), "spend-segments")
+    # Every finite average lies between these: starts, capped amounts and 0 bound each step.
+    amount = F.when(~F.isnan("amount") & (F.col("amount") > F.lit(-math.inf)), F.least("amount", F.lit(CAP)))
+    first = F.when(F.col("_start") > F.lit(-math.inf), F.col("_start"))
+    b = seg.agg(F.min(F.least(first, amount, F.lit(0.0))).alias("low"), F.max(F.greatest(first, F.lit(CAP))).alias("high")).first()
+    in_order = seg.repartition(SEG).sortWithinPartitions("_pos")
+    found = in_order.select(SEG, CARD, "_is_first", "_start", "amount").mapInArrow(_reports(b["low"] or 0.0, b["high"] or CAP), _REPORT)
+    starts = _resolve([r.asDict() for r in found.collect()])  # one bounded row per segment
+    out = StructType([f for f in seg.schema if f.name not in _HELPERS]).add("avg_before", "double").add("avg_after", "double")
+    return in_order.mapInArrow(_values(starts), out)
 
 
 def spend_step_column(a: Column, amount: Column) -> Column:

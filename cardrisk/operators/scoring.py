@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.numeric import clean_double, round_binary
 from cardrisk.functions.timeparse import epoch_seconds
-from cardrisk.rules import RuleSet, ScoreRules, Tiers
+from cardrisk.rules import RuleSet, ScoreRules, with_tiers
 
 LABEL_FRAUD = "FRAUD"
 LABEL_SUSPICIOUS = "SUSPICIOUS"
@@ -22,25 +22,6 @@ LABEL_LEGIT = "LEGIT"
 LABELS = (LABEL_FRAUD, LABEL_SUSPICIOUS, LABEL_LEGIT)
 
 
-def _in(c: Column, names: tuple[str, ...]) -> Column:
-    return c.isin(*names) if names else F.lit(False)
-
-
-def tier_of(c: Column, high: tuple[str, ...], medium: tuple[str, ...]) -> Column:
-    """'high', 'medium' or 'low' by exact match; null, empty and unlisted are low."""
-    return F.when(_in(c, high), "high").when(_in(c, medium), "medium").otherwise("low")
-
-
-def tag_risk_tiers(df: DataFrame, tiers: Tiers) -> DataFrame:
-    """Add ``country_tier`` and ``category_tier``."""
-    return df.withColumns(
-        {
-            "country_tier": tier_of(F.col("country"), tiers.high_countries, tiers.medium_countries),
-            "category_tier": tier_of(F.col("merchant_category"), tiers.high_categories, tiers.medium_categories),
-        }
-    )
-
-
 def _steps(value: Column, steps: tuple[tuple[float, float], ...]) -> Column:
     """First matching ``value > threshold`` wins; 0.0 when none does or value is null."""
     expr = None
@@ -50,36 +31,24 @@ def _steps(value: Column, steps: tuple[tuple[float, float], ...]) -> Column:
     return expr.otherwise(F.lit(0.0)) if expr is not None else F.lit(0.0)
 
 
-def _tier_weight(c: Column, high: tuple[str, ...], medium: tuple[str, ...], w_high: float, w_medium: float) -> Column:
-    return F.when(_in(c, high), F.lit(w_high)).when(_in(c, medium), F.lit(w_medium)).otherwise(F.lit(0.0))
+def tier_weight(tier: Column, high: float, medium: float, low: float = 0.0) -> Column:
+    """The weight of a tier, as ``with_tiers`` names it."""
+    return F.when(tier == "high", F.lit(high)).when(tier == "medium", F.lit(medium)).otherwise(F.lit(low))
 
 
-def raw_fraud_score(
-    amount: Column, country: Column, category: Column, anomaly: Column, home: Column, tiers: Tiers, r: ScoreRules
-) -> Column:
-    """The live scorer's unrounded sum, terms in their fixed order."""
-    amt = clean_double(amount)
-    high_country = _in(country, tiers.high_countries)
+def fraud_score(amount: Column, country: Column, anomaly: Column, home: Column, country_tier: Column, category_tier: Column, r: ScoreRules) -> Column:
+    """The live scorer's terms in their fixed order, capped at ``cap`` (no lower clamp) and rounded from the exact binary value."""
     terms = [
-        _steps(amt, r.amount_steps),
-        _tier_weight(country, tiers.high_countries, tiers.medium_countries, r.country_high, r.country_medium),
-        _tier_weight(category, tiers.high_categories, tiers.medium_categories, r.category_high, r.category_medium),
+        _steps(clean_double(amount), r.amount_steps),
+        tier_weight(country_tier, r.country_high, r.country_medium),
+        tier_weight(category_tier, r.category_high, r.category_medium),
         F.coalesce(clean_double(anomaly) * F.lit(r.anomaly_weight), F.lit(0.0)),
-        F.when(high_country & (F.length(home) > 0) & (country != home), F.lit(r.away_from_home)).otherwise(F.lit(0.0)),
+        F.when((country_tier == "high") & (F.length(home) > 0) & (country != home), F.lit(r.away_from_home)).otherwise(F.lit(0.0)),
     ]
     total = F.lit(0.0)
     for t in terms:
         total = total + t
-    return total
-
-
-def fraud_score(
-    amount: Column, country: Column, category: Column, anomaly: Column, home: Column, rules: RuleSet
-) -> Column:
-    """Capped at ``cap`` (no lower clamp) and rounded from the exact binary value."""
-    r = rules.score
-    raw = raw_fraud_score(amount, country, category, anomaly, home, rules.tiers, r)
-    return round_binary(F.least(raw, F.lit(r.cap)), r.digits)
+    return round_binary(F.least(total, F.lit(r.cap)), r.digits)
 
 
 def classify(score: Column, fraud_cut: float = 0.65, suspicious_cut: float = 0.35) -> Column:
@@ -100,51 +69,75 @@ def score_transactions(
 ) -> DataFrame:
     """Add ``fraud_score``, ``fraud_label`` and ``is_fraud`` (the live scorer)."""
     score = fraud_score(
-        F.col(amount_col), F.col("country"), F.col("merchant_category"), F.col(anomaly_col), F.col(home_col), rules
+        F.col(amount_col), F.col("country"), F.col(anomaly_col), F.col(home_col),
+        F.col("_country_tier"), F.col("_category_tier"), rules.score,
     )
     label = classify(F.col("fraud_score"), rules.score.fraud_cut, rules.score.suspicious_cut)
-    return df.withColumn("fraud_score", score).withColumn("fraud_label", label).withColumn(
+    tiered = with_tiers(df, rules.risk_lists, "_country_tier", "_category_tier")
+    return tiered.withColumn("fraud_score", score).withColumn("fraud_label", label).withColumn(
         "is_fraud", F.col("fraud_label") == F.lit(LABEL_FRAUD)
-    )
+    ).drop("_country_tier", "_category_tier")
 
 
-def fraud_propensity(df: DataFrame, tiers: Tiers, in_burst: Column | bool = False) -> DataFrame:
+def fraud_propensity(df: DataFrame, risk_lists: DataFrame, in_burst: Column | bool = False) -> DataFrame:
     """The sender's probability of fraud given context, capped at 0.95, unrounded."""
     amt = clean_double(F.col("amount"))
     burst = in_burst if isinstance(in_burst, Column) else F.lit(bool(in_burst))
     terms = [
         _steps(amt, ((8000.0, 0.15), (5000.0, 0.08), (2000.0, 0.03))),
-        _tier_weight(F.col("country"), tiers.high_countries, tiers.medium_countries, 0.12, 0.04),
-        _tier_weight(F.col("merchant_category"), tiers.high_categories, tiers.medium_categories, 0.10, 0.02),
+        tier_weight(F.col("_country_tier"), 0.12, 0.04),
+        tier_weight(F.col("_category_tier"), 0.10, 0.02),
         F.coalesce(clean_double(F.col("anomaly_score")) * F.lit(0.20), F.lit(0.0)),
         F.when(F.coalesce(burst, F.lit(False)), F.lit(0.35)).otherwise(F.lit(0.0)),
     ]
     total = F.lit(0.03)
     for t in terms:
         total = total + t
-    return df.withColumn("fraud_probability", F.least(total, F.lit(0.95)))
+    tiered = with_tiers(df, risk_lists, "_country_tier", "_category_tier")
+    return tiered.withColumn("fraud_probability", F.least(total, F.lit(0.95))).drop("_country_tier", "_category_tier")
 
 
 # Categories that raise the suspicious propensity on their own.
 SUSPICIOUS_CATEGORIES = ("Jewelry", "Gift Cards")
 
 
-def suspicious_propensity(df: DataFrame, tiers: Tiers) -> DataFrame:
+def suspicious_propensity(df: DataFrame, risk_lists: DataFrame) -> DataFrame:
     """The sender's probability of the middle label, capped at 0.70, unrounded."""
     amt = clean_double(F.col("amount"))
-    country = F.col("country")
     terms = [
         _steps(amt, ((3000.0, 0.10), (1500.0, 0.05))),
-        F.when(_in(country, tiers.medium_countries), F.lit(0.08))
-        .when(_in(country, tiers.high_countries), F.lit(0.05))
-        .otherwise(F.lit(0.0)),
+        tier_weight(F.col("_country_tier"), 0.05, 0.08),
         F.when(F.col("merchant_category").isin(*SUSPICIOUS_CATEGORIES), F.lit(0.06)).otherwise(F.lit(0.0)),
         F.coalesce(clean_double(F.col("anomaly_score")) * F.lit(0.15), F.lit(0.0)),
     ]
     total = F.lit(0.08)
     for t in terms:
         total = total + t
-    return df.withColumn("suspicious_probability", F.least(total, F.lit(0.70)))
+    tiered = with_tiers(df, risk_lists, "_country_tier", "_category_tier")
+    return tiered.withColumn("suspicious_probability", F.least(total, F.lit(0.70))).drop("_country_tier", "_category_tier")
+
+
+def card_anomaly(df: DataFrame, risk_lists: DataFrame, out: str = "card_anomaly_score") -> DataFrame:
+    """Add how unusual a row is for its card, from avg_before, rapid, home_country and usual_categories."""
+    amt = F.col("amount").cast("double")
+    usable = (F.col("avg_before") > 0) & amt.isNotNull() & ~F.isnan(amt)
+    ratio = F.try_divide(amt, F.col("avg_before"))
+    spend = F.when(usable & (ratio > 10), F.lit(0.45)).when(usable & (ratio > 5), F.lit(0.30)).when(
+        usable & (ratio > 3), F.lit(0.15)
+    ).otherwise(F.lit(0.0))
+    home = F.col("country").eqNullSafe(F.col("home_country"))
+    place = F.when(home, F.lit(0.0)).otherwise(
+        tier_weight(F.col("_country_tier"), 0.35, 0.15, 0.05)
+    )
+    speed = F.when(F.col("rapid"), F.lit(0.20)).otherwise(F.lit(0.0))
+    usual = F.coalesce(F.array_contains(F.coalesce("usual_categories", F.array().cast("array<string>")),
+                                        F.col("merchant_category")), F.lit(False))
+    category = F.when(usual, F.lit(0.0)).otherwise(
+        tier_weight(F.col("_category_tier"), 0.25, 0.05)
+    )
+    total = F.lit(0.0) + spend + place + speed + category
+    tiered = with_tiers(df, risk_lists, "_country_tier", "_category_tier")
+    return tiered.withColumn(out, F.least(round_binary(total, 3), F.lit(1.0))).drop("_country_tier", "_category_tier")
 
 
 # The configured second rule set: extra category counted as risky, and label cuts.
@@ -153,20 +146,20 @@ VELOCITY_FRAUD_CUT = 0.7
 VELOCITY_SUSPICIOUS_CUT = 0.4
 
 
-def velocity_weighted_score(df: DataFrame, tiers: Tiers, flag_col: str = "velocity_flag") -> DataFrame:
+def velocity_weighted_score(df: DataFrame, risk_lists: DataFrame, flag_col: str = "velocity_flag") -> DataFrame:
     """0.4 for amount over 5000, 0.4 for a velocity flag, 0.2 for a risky category."""
     amt = clean_double(F.col("amount"))
-    cat = F.col("merchant_category")
-    risky = _in(cat, tiers.high_categories) | (cat == F.lit(VELOCITY_EXTRA_CATEGORY))
+    risky = (F.col("_category_tier") == "high") | (F.col("merchant_category") == F.lit(VELOCITY_EXTRA_CATEGORY))
     total = (
         F.lit(0.0)
         + F.when(amt > F.lit(5000.0), F.lit(0.4)).otherwise(F.lit(0.0))
         + F.when(F.coalesce(F.col(flag_col), F.lit(False)), F.lit(0.4)).otherwise(F.lit(0.0))
         + F.when(F.coalesce(risky, F.lit(False)), F.lit(0.2)).otherwise(F.lit(0.0))
     )
-    return df.withColumn("velocity_score", total).withColumn(
+    tiered = with_tiers(df, risk_lists, "_country_tier", "_category_tier")
+    return tiered.withColumn("velocity_score", total).withColumn(
         "velocity_label", classify(F.col("velocity_score"), VELOCITY_FRAUD_CUT, VELOCITY_SUSPICIOUS_CUT)
-    )
+    ).drop("_country_tier", "_category_tier")
 
 
 def latency_ms(processed_at: Column, produced_at: Column) -> Column:

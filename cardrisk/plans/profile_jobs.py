@@ -7,15 +7,14 @@ baseline's rounded recurrence is stated with a recursive CTE.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.numeric import ratio_half_up, round_binary
+from cardrisk.functions.numeric import ratio_half_up
 from cardrisk.functions.ordered import running_sums
 from cardrisk.operators import baseline, history, scoring
 from cardrisk.plans.card_history import CARD_ROWS_SQL, RAPID_SECONDS, VELOCITY_SECONDS
 from cardrisk.plans.scoring_jobs import TIER_SQL, rules_from
-from cardrisk.rules import Tiers
 from cardrisk.session import work_path
 from cardrisk.sources.sinks import write_table
 from cardrisk.sources.tables import read_table
@@ -42,44 +41,16 @@ def spend_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return baseline.with_spend_baseline(rows, start).select(*OUT_KEYS, "avg_before", "avg_after")
 
 
-def _tier_weight(c: Column, high: tuple[str, ...], medium: tuple[str, ...], w_high: float, w_medium: float,
-                 w_low: float = 0.0) -> Column:
-    return F.when(c.isin(*high), F.lit(w_high)).when(c.isin(*medium), F.lit(w_medium)).otherwise(F.lit(w_low))
-
-
-def anomaly_score(tiers: Tiers) -> Column:
-    """The card-relative anomaly score, from avg_before, rapid, home_country and usual_categories."""
-    amt = F.col("amount").cast("double")
-    usable = (F.col("avg_before") > 0) & amt.isNotNull() & ~F.isnan(amt)
-    ratio = F.try_divide(amt, F.col("avg_before"))
-    spend = F.when(usable & (ratio > 10), F.lit(0.45)).when(usable & (ratio > 5), F.lit(0.30)).when(
-        usable & (ratio > 3), F.lit(0.15)
-    ).otherwise(F.lit(0.0))
-    home = F.col("country").eqNullSafe(F.col("home_country"))
-    place = F.when(home, F.lit(0.0)).otherwise(
-        _tier_weight(F.col("country"), tiers.high_countries, tiers.medium_countries, 0.35, 0.15, 0.05)
-    )
-    speed = F.when(F.col("rapid"), F.lit(0.20)).otherwise(F.lit(0.0))
-    usual = F.coalesce(F.array_contains(F.coalesce("usual_categories", F.array().cast("array<string>")),
-                                        F.col("merchant_category")), F.lit(False))
-    category = F.when(usual, F.lit(0.0)).otherwise(
-        _tier_weight(F.col("merchant_category"), tiers.high_categories, tiers.medium_categories, 0.25, 0.05)
-    )
-    total = F.lit(0.0) + spend + place + speed + category
-    return F.least(round_binary(total, 3), F.lit(1.0))
-
-
 def scored_against_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with their profile, spend baseline, activity and anomaly score."""
     rows, start = _inputs(spark, folder)
-    tiers = Tiers.from_table(read_table(spark, folder, "risk_lists"))
     active = history.with_history(rows, tail=1, rapid_seconds=RAPID_SECONDS).drop(history.SEG)
     with_avg = baseline.with_spend_baseline(active, start)
     prof = start.select("card_number", "home_country", "usual_categories").withColumnRenamed(
         "home_country", "_home"
     )
     out = with_avg.drop("home_country").join(prof.withColumnRenamed("_home", "home_country"), "card_number")
-    return out.withColumn("card_anomaly_score", anomaly_score(tiers))
+    return scoring.card_anomaly(out, read_table(spark, folder, "risk_lists"))
 
 
 def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +105,7 @@ def velocity_weighted_score(spark: SparkSession, folder: str) -> DataFrame:
     vel = history.with_trailing_count(rows, VELOCITY_SECONDS, out="txns_10m").withColumn(
         "velocity_flag", F.col("txns_10m") > 5
     )
-    tiers = Tiers.from_table(read_table(spark, folder, "risk_lists"))
-    return scoring.velocity_weighted_score(vel, tiers).select(
+    return scoring.velocity_weighted_score(vel, read_table(spark, folder, "risk_lists")).select(
         "transaction_id", "card_number", "event_time", "velocity_score", "velocity_label"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.timeparse import time_of_run
 from cardrisk.operators import reports, scoring, validation
-from cardrisk.rules import RuleSet, Tiers
+from cardrisk.rules import RuleSet, with_tiers
 from cardrisk.session import work_path
 from cardrisk.sources.sinks import write_quarantine, write_table
 from cardrisk.sources.tables import read_table
@@ -30,7 +30,7 @@ STORE_COLUMNS = (
 
 
 def rules_from(spark: SparkSession, folder: str) -> RuleSet:
-    return RuleSet.from_table(read_table(spark, folder, "risk_lists"))
+    return RuleSet(read_table(spark, folder, "risk_lists"))
 
 
 def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,20 +40,17 @@ def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_risk_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    tiers = Tiers.from_table(read_table(spark, folder, "risk_lists"))
-    tagged = scoring.tag_risk_tiers(read_table(spark, folder, "txn_records"), tiers)
+    tagged = with_tiers(read_table(spark, folder, "txn_records"), read_table(spark, folder, "risk_lists"))
     return tagged.select("transaction_id", "sequence_index", "country", "merchant_category", "country_tier", "category_tier")
 
 
 def fraud_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    tiers = Tiers.from_table(read_table(spark, folder, "risk_lists"))
-    out = scoring.fraud_propensity(read_table(spark, folder, "txn_records"), tiers)
+    out = scoring.fraud_propensity(read_table(spark, folder, "txn_records"), read_table(spark, folder, "risk_lists"))
     return out.select("transaction_id", "sequence_index", "fraud_probability")
 
 
 def suspicious_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    tiers = Tiers.from_table(read_table(spark, folder, "risk_lists"))
-    out = scoring.suspicious_propensity(read_table(spark, folder, "txn_records"), tiers)
+    out = scoring.suspicious_propensity(read_table(spark, folder, "txn_records"), read_table(spark, folder, "risk_lists"))
     return out.select("transaction_id", "sequence_index", "suspicious_probability")
 
 

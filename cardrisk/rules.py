@@ -1,51 +1,50 @@
-"""Risk rule sets: tier vocabularies, rule weights and label cuts.
+"""Risk rules: tiers of countries and merchant categories, rule weights and label cuts.
 
-A rule set is plain configuration.  The tier lists normally come from the
-``risk_lists`` table (name, kind, tier); the defaults below are the demo lists
-the live scorer ships with.
+Tiers come from a ``risk_lists`` table (name, kind, tier) of any size, which is
+joined to the transactions.  The lists below are the ones to start with.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Demo risk vocabularies: countries and merchant categories by tier.
+# Risk vocabularies: countries and merchant categories by tier.
 HIGH_RISK_COUNTRIES = ("Nigeria", "Russia", "Unknown", "Belarus")
 MEDIUM_RISK_COUNTRIES = ("China", "Brazil", "Mexico", "Turkey")
 HIGH_RISK_CATEGORIES = ("Crypto", "Wire Transfer", "Gift Cards", "Jewelry")
 MEDIUM_RISK_CATEGORIES = ("Travel", "Electronics")
 
-# A tier table larger than this is not configuration; refuse to inline it.
-MAX_TIER_ENTRIES = 10_000
 
+def starting_lists(spark: SparkSession) -> DataFrame:
+    """The lists above as a ``risk_lists`` table."""
+    lists = {
+        ("country", "high"): HIGH_RISK_COUNTRIES,
+        ("country", "medium"): MEDIUM_RISK_COUNTRIES,
+        ("category", "high"): HIGH_RISK_CATEGORIES,
+        ("category", "medium"): MEDIUM_RISK_CATEGORIES,
+    }
+    rows = [(name, kind, tier) for (kind, tier), names in lists.items() for name in names]
+    return spark.createDataFrame(rows, "name string, kind string, tier string")
 
-@dataclass(frozen=True)
-class Tiers:
-    """Exact, case-sensitive names per tier; anything unlisted is low."""
-
-    high_countries: tuple[str, ...] = HIGH_RISK_COUNTRIES
-    medium_countries: tuple[str, ...] = MEDIUM_RISK_COUNTRIES
-    high_categories: tuple[str, ...] = HIGH_RISK_CATEGORIES
-    medium_categories: tuple[str, ...] = MEDIUM_RISK_CATEGORIES
 
-    @classmethod
-    def from_table(cls, risk_lists: DataFrame) -> "Tiers":
-        """Build tiers from a (name, kind, tier) table of bounded size."""
-        rows = risk_lists.select("name", "kind", "tier").limit(MAX_TIER_ENTRIES + 1).collect()
-        if len(rows) > MAX_TIER_ENTRIES:
-            raise ValueError(f"risk list has more than {MAX_TIER_ENTRIES} entries")
+def with_tiers(df: DataFrame, risk_lists: DataFrame, country: str = "country_tier", category: str = "category_tier") -> DataFrame:
+    """Add the tier of each row's country and merchant category: 'high', 'medium' or 'low'.
 
-        def pick(kind: str, tier: str) -> tuple[str, ...]:
-            return tuple(sorted(r["name"] for r in rows if r["kind"] == kind and r["tier"] == tier))
-
-        return cls(
-            high_countries=pick("country", "high"),
-            medium_countries=pick("country", "medium"),
-            high_categories=pick("category", "high"),
-            medium_categories=pick("category", "medium"),
-        )
+    Names match exactly; null, empty and unlisted ones are low, and a name listed
+    twice has its higher tier.  The planner broadcasts the lists only while they are small.
+    """
+    for column, kind, out in (("country", "country", country), ("merchant_category", "category", category)):
+        # 'high' sorts before 'medium'.
+        listed = risk_lists.where((F.col("kind") == kind) & F.col("tier").isin("high", "medium")).groupBy(
+            F.col("name").alias("_name")
+        ).agg(F.min("tier").alias("_tier"))
+        df = df.join(listed, F.col(column) == F.col("_name"), "left").withColumn(
+            out, F.coalesce("_tier", F.lit("low"))
+        ).drop("_name", "_tier")
+    return df
 
 
 @dataclass(frozen=True)
@@ -67,12 +66,7 @@ class ScoreRules:
 
 @dataclass(frozen=True)
 class RuleSet:
-    tiers: Tiers = field(default_factory=Tiers)
-    score: ScoreRules = field(default_factory=ScoreRules)
-
-    def with_tiers(self, tiers: Tiers) -> "RuleSet":
-        return replace(self, tiers=tiers)
+    """The tier table and the weights that score with it."""
 
-    @classmethod
-    def from_table(cls, risk_lists: DataFrame) -> "RuleSet":
-        return cls(tiers=Tiers.from_table(risk_lists))
+    risk_lists: DataFrame
+    score: ScoreRules = ScoreRules()

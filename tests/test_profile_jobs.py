@@ -71,3 +71,24 @@ def test_records_that_differ_in_which_country_is_null_stay_two_rows(spark, sf_di
     swapped = fixed.withColumn("country", F.lit(None).cast("string")).unionByName(fixed.withColumn("home_country", F.lit(None).cast("string")))
     ties = history.card_rows(swapped).select(history.TIE).distinct()
     assert ties.count() == 2
+
+
+@pytest.mark.parametrize("amounts", [[7.0], [9000.0], [19.99, 20.01], [-1e30, 5.0], [float("inf"), 3.0]])
+def test_a_long_run_of_one_card_is_reported_briefly(amounts):
+    """Amounts that never bring two runs of the average together still leave a short report and the exact end."""
+    run, start, want = baseline.Continued(-1e30, 5000.0), 123.45, 123.45
+    for i in range(20_000):
+        run.add(amounts[i % len(amounts)])
+        want = baseline.step(want, amounts[i % len(amounts)])
+    report = {"amounts": run.amounts, "possible": list(run.ends), "ends": list(run.ends.values())}
+    assert len(run.amounts) < 1000 and len(run.ends) < 20
+    assert baseline.Continued.end(report, start) == want
+
+
+def test_records_with_swapped_nulls_keep_one_average_each(spark, sf_dir):
+    record = read_table(spark, sf_dir, "txn_records").where("card_number is not null and country is not null").limit(1)
+    fixed = record.withColumn("home_country", F.col("country"))
+    swapped = fixed.withColumn("country", F.lit(None).cast("string")).unionByName(fixed.withColumn("home_country", F.lit(None).cast("string")))
+    rows = history.card_rows(swapped)
+    start = baseline.card_start(rows, read_table(spark, sf_dir, "card_profiles"))
+    assert baseline.with_spend_baseline(rows, start).count() == 2

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
+from cardrisk.operators import scoring
 from cardrisk.plans import scoring_jobs as jobs
+from cardrisk.rules import RuleSet
 from tests.oracle import assert_same
 
 CASES = [
@@ -35,3 +38,11 @@ def test_matches_sql(spark, sf_dir, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     _check(spark, odd_dir, name, job, sql)
+
+
+def test_long_risk_lists_score_batches(spark):
+    """20,000 made-up names, one of them in the transaction."""
+    names = spark.range(20_000).select(F.concat(F.lit("land"), "id").alias("name"), F.lit("country").alias("kind"), F.lit("high").alias("tier"))
+    row = spark.createDataFrame([("land19999", "home", "Food", 1500.0, 0.0)], "country string, home_country string, merchant_category string, amount double, anomaly_score double")
+    scored = scoring.score_transactions(row, RuleSet(names)).first()
+    assert (scored["fraud_score"], scored["fraud_label"]) == (0.5, "SUSPICIOUS")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators import reports
 from cardrisk.plans import stream_jobs as jobs
-from cardrisk.rules import RuleSet
 from cardrisk.sources.tables import read_table
 from cardrisk.streaming import live
 from tests.oracle import assert_same
@@ -90,14 +89,26 @@ def test_bursts_and_anomalies_run(spark, sf_dir):
     assert scores.count() == scores.select("partition", "offset").distinct().count()
 
 
+def write_topic(batches, folder):
+    """One file per batch, in this order, and an empty risk table beside the topic."""
+    topic = folder / "txn_messages.parquet"
+    topic.mkdir(parents=True)
+    for i, batch in enumerate(batches):
+        batch.coalesce(1).write.parquet(str(folder / f"part{i}"))
+        part = next(n for n in os.listdir(folder / f"part{i}") if n.endswith(".parquet"))
+        shutil.copy(folder / f"part{i}" / part, topic / f"batch-{i}.parquet")
+        os.utime(topic / f"batch-{i}.parquet", (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    batches[0].sparkSession.createDataFrame([], "name string, kind string, tier string").write.parquet(str(folder / "risk_lists.parquet"))
+    return str(folder)
+
+
 def test_batches_without_new_rows_are_recorded_and_do_not_stop_the_job(spark, sf_dir, tmp_path):
     topic = read_table(spark, sf_dir, "txn_messages")
     good = topic.orderBy("partition", "offset").limit(50)
     bad = good.withColumn("value", F.lit("not a message").cast(good.schema["value"].dataType))
-    paths = live.LivePaths(str(tmp_path / "live"))
     started = time.time()
-    for number, batch in enumerate((bad, good, good)):  # undecodable, new and resent messages
-        live.store_batch(batch, number, RuleSet(), paths)
+    folder = write_topic([bad, good, good], tmp_path / "in")  # undecodable, new and resent messages
+    paths = jobs.live_job(spark, jobs.topic_path(folder), str(tmp_path / "live"), 1)
     sizes = {r["batch_id"]: r["batch_size"] for r in spark.read.parquet(paths.metrics).collect()}
     assert sizes[0] == 0 and sizes[1] == sizes[2] > 0
     stored = spark.read.parquet(paths.store)
@@ -105,6 +116,40 @@ def test_batches_without_new_rows_are_recorded_and_do_not_stop_the_job(spark, sf
     assert started - 1 <= stored.select(F.unix_micros("processed_at") / 1e6).first()[0] <= time.time()
 
 
+def made_up_messages(spark, rows):
+    """Messages of one made-up card: (offset, id, seconds of event time, amount)."""
+    table = spark.createDataFrame(rows, "offset long, transaction_id string, s long, amount double")
+    value = F.to_json(F.struct(
+        "transaction_id", "amount", F.lit("Shop").alias("merchant"), F.lit("Food").alias("merchant_category"),
+        F.lit("card").alias("card_number"), F.lit("France").alias("country"), F.lit("France").alias("home_country"),
+        F.date_format(F.timestamp_seconds("s"), "yyyy-MM-dd HH:mm:ss").alias("timestamp"), F.col("s").cast("double").alias("produced_at"),
+        F.lit("FRAUD").alias("producer_label"),
+    ))
+    return table.select(
+        F.lit("card").cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        "offset", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("offset")).alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+
+
+def test_late_messages_count_and_resent_ones_do_not(spark, tmp_path):
+    day, t = 86_400, 1_700_000_000
+    first = [(0, "a", t, 10.0), (1, "b", t + 500, 10.0), (2, "c", t + 4 * day, 10.0)]
+    late = [(3, "d", t + 700, 10.0), (4, "a", t, 10.0), (5, "e", t + 601, 10.0)]
+    folder = write_topic([made_up_messages(spark, rows) for rows in (first, late)], tmp_path / "in")
+    counts = {r["transaction_id"]: r["txns_10m"] for r in jobs.stream_card_velocity(spark, folder, 1).collect()}
+    assert counts == {"a": 1, "b": 2, "c": 1, "d": 2, "e": 2}
+
+
+def test_one_fraud_message_sent_three_times_is_no_burst_and_moves_no_average(spark, tmp_path):
+    t = 1_700_000_000
+    rows = [(0, "a", t, 10.0), (1, "a", t, 10.0), (2, "a", t, 10.0), (3, "b", t + 3600, 20.0), (4, "c", t + 3610, 20.0), (5, "d", t + 3620, 20.0), (6, "e", t + 9000, 20.0)]
+    folder = write_topic([made_up_messages(spark, rows)], tmp_path / "in")
+    spark.createDataFrame([], "card_number string, home_country string, avg_amount double, usual_categories array<string>").write.parquet(f"{folder}/card_profiles.parquet")
+    assert [r["burst_size"] for r in jobs.stream_fraud_bursts(spark, folder).collect()] == [3]
+    scores = {r["transaction_id"]: (r["avg_before"], r["anomaly_score"]) for r in jobs.stream_anomaly_scores(spark, folder).collect()}
+    assert scores == {"a": (10.0, 0.0), "b": (10.0, 0.0), "c": (12.0, 0.2), "d": (13.6, 0.2), "e": (14.88, 0.0)}
+
+
 def test_merchant_windows_average_tiny_and_huge_amounts(spark):
     rows = [("a", 0.006), ("a", 0.006), ("a", 0.0), ("b", 1e30), ("b", None), ("c", float("nan")), ("c", 2.5)]
     table = spark.createDataFrame(rows, "merchant string, amount double").withColumns({
