@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from cardrisk.functions.numeric import round_binary
 from cardrisk.operators import features as feat
@@ -44,28 +44,18 @@ def read_labelled_csv(spark: SparkSession, path: str, rejects_path: str) -> Data
 
     Columns are matched by position.  A line is rejected when a field does
     not parse to its type, a field is missing, or Class is not 0 or 1; the
-    rejected lines are written to ``rejects_path`` as text.
+    rejected lines are written to ``rejects_path`` as they stand in the file.
     """
-    schema = StructType(LABELLED_SCHEMA.fields + [StructField("_line", StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_line")
-        .option("enforceSchema", "true")
-        .csv(path)
-    )
-    complete = F.lit(True)
-    for f in LABELLED_SCHEMA.fieldNames():
-        complete = complete & F.col(f).isNotNull()
-    ok = F.col("_line").isNull() & complete & F.col(LABEL).isin(0, 1)
-    tagged = materialized(raw.withColumn("_ok", ok), "labelled-read")
-    bad = tagged.where(~F.col("_ok")).select(
-        F.coalesce(F.col("_line"), F.concat_ws(",", *[F.col(f).cast("string") for f in LABELLED_SCHEMA.fieldNames()]))
-        .alias("line")
-    )
-    bad.write.mode("overwrite").text(rejects_path)
-    return tagged.where(F.col("_ok")).select(*LABELLED_SCHEMA.fieldNames())
+    lines = spark.read.text(path)
+    header = lines.first()
+    lines = lines.where((F.trim("value") != "") & ~F.col("value").eqNullSafe(F.lit(header and header["value"])))
+    parsed = F.from_csv("value", f"{LABELLED_SCHEMA.toDDL()}, _bad string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"})
+    names = LABELLED_SCHEMA.fieldNames()
+    whole = F.forall(F.array(*[F.col(f"row.`{n}`").isNotNull() for n in names]), lambda x: x)
+    ok = F.col("row._bad").isNull() & whole & F.col(f"row.`{LABEL}`").isin(0, 1)
+    tagged = materialized(lines.select("value", parsed.alias("row")).withColumn("ok", F.coalesce(ok, F.lit(False))), "labelled-read")
+    tagged.where(~F.col("ok")).select("value").write.mode("overwrite").text(rejects_path)
+    return tagged.where("ok").select(*[F.col(f"row.`{n}`") for n in names])
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ from cardrisk.operators import baseline, history, scoring
 from cardrisk.plans.card_history import CARD_ROWS_SQL, RAPID_SECONDS, VELOCITY_SECONDS
 from cardrisk.plans.scoring_jobs import TIER_SQL, rules_from
 from cardrisk.session import work_path
-from cardrisk.sources.sinks import write_table
-from cardrisk.sources.tables import read_table
+from cardrisk.sources.sinks import materialized, write_table
+from cardrisk.sources.tables import read_table, table_exists
 
 SHARE_EVERY = 25
 OUT_KEYS = ("transaction_id", "card_number", "event_time", "sequence_index")
@@ -86,18 +86,48 @@ def profile_state(rows: DataFrame, start: DataFrame) -> DataFrame:
     )
 
 
-def upsert_profiles(state: DataFrame, stored: DataFrame, path: str) -> None:
-    """Write the profile table at ``path``: new state replaces a card's older row, others stay."""
-    kept = stored.join(state.select("card_number"), "card_number", "left_anti")
-    write_table(state.unionByName(kept, allowMissingColumns=True), path)
+def continue_profiles(rows: DataFrame, profiles: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored profile states brought up to date with each card's rows later than its ``last_event_time``.
+
+    ``new_txns`` counts the rows added.  Cards not stored yet start from ``profiles`` or their
+    first row, so the result equals ``profile_state`` over all rows when none came late.
+    """
+    since = stored.select("card_number", F.col("last_event_time").alias("_since"))
+    fresh = rows.join(since, "card_number", "left").where(F.col("_since").isNull() | (F.col("event_time") > F.col("_since"))).drop("_since")
+    known = ("card_number", "home_country", "avg_amount", "usual_categories")
+    unstored = profiles.join(stored.select("card_number"), "card_number", "left_anti")
+    start = baseline.card_start(fresh, stored.select(*known).unionByName(unstored.select(*known).withColumn("avg_amount", F.col("avg_amount").cast("double"))))
+    moved = profile_state(fresh, start)
+    before = stored.select("card_number", F.col("txn_count").alias("_count"), F.col("last_event_time").alias("_last"), F.col("recent_amounts").alias("_recent"))
+    recent = F.concat(F.coalesce("_recent", F.array().cast("array<double>")), "recent_amounts")
+    return moved.join(before, "card_number", "left").select(
+        *known,
+        (F.col("txn_count") + F.coalesce("_count", F.lit(0))).alias("txn_count"),
+        F.coalesce("last_event_time", "_last").alias("last_event_time"),
+        F.slice(recent, F.greatest(F.size(recent) - 4, F.lit(1)), 5).alias("recent_amounts"),
+        F.col("txn_count").alias("new_txns"),
+    )
 
 
-def card_profile_state(spark: SparkSession, folder: str) -> DataFrame:
-    rows, start = _inputs(spark, folder)
-    state = profile_state(rows, start)
-    path = work_path(spark, "card-profiles")
-    upsert_profiles(state, read_table(spark, folder, "card_profiles"), path)
-    return spark.read.parquet(path).select(*state.columns)
+def differing_profiles(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The cards whose states differ between two profile tables, or that only one of them holds."""
+    columns = ["card_number", "home_country", "avg_amount", "usual_categories", "txn_count", "last_event_time", "recent_amounts"]
+    state = F.struct(*columns)
+    a, b = one.select("card_number", state.alias("one")), other.select("card_number", state.alias("other"))
+    return a.join(b, "card_number", "full_outer").where(~F.col("one").eqNullSafe(F.col("other")))
+
+
+def card_profile_state(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Each card's profile, kept at ``target`` (by default a new table); a later run continues from the states stored there."""
+    path = target or work_path(spark, "card-profiles")
+    profiles = read_table(spark, folder, "card_profiles")
+    if table_exists(spark, path):
+        rows = history.card_rows(read_table(spark, folder, "txn_records"))
+        state = continue_profiles(rows, profiles, spark.read.parquet(path)).drop("new_txns")
+    else:
+        state = profile_state(*_inputs(spark, folder))
+    write_table(materialized(state, "profile-states"), path)  # the plan may read the table that it replaces
+    return spark.read.parquet(path)
 
 
 def velocity_weighted_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cardrisk.operators import reports, scoring, validation
 from cardrisk.rules import RuleSet, with_tiers
 from cardrisk.session import work_path
 from cardrisk.sources.sinks import write_quarantine, write_table
-from cardrisk.sources.tables import read_table
+from cardrisk.sources.tables import read_table, table_exists
 
 RECORD_COLUMNS = (
     "transaction_id", "amount", "merchant", "merchant_category", "card_number", "country",
@@ -94,39 +94,31 @@ def scored_new_rows(
     )
 
 
-def backfill(
-    spark: SparkSession,
-    records: DataFrame,
-    store: DataFrame,
-    rules: RuleSet,
-    load_path: str,
-    quarantine_path: str,
-) -> DataFrame:
-    """Merge the archive into the store; returns the whole store after the merge.
+def backfill(records: DataFrame, store: DataFrame, rules: RuleSet, target: str, quarantine_path: str) -> DataFrame:
+    """Merge the archive into the store kept at ``target``; returns the whole store after the merge.
 
-    New rows go to their own load folder, overwritten as a unit, so a rerun
-    after a failure leaves no partial copy behind; existing rows are untouched.
+    The first run fills ``target`` from ``store``.  New rows become a batch of their own,
+    written as a unit, so a rerun after a failure finds no partial copy, and a rerun after
+    success finds nothing new.  Existing rows are untouched.
     """
+    spark = records.sparkSession
     rejected = validation.conform_transactions(records).where(F.col("reason").isNotNull())
     write_quarantine(rejected, quarantine_path)
-    last = store.agg(F.max("batch_id")).first()[0]
-    batch_id = (last or 0) + 1
-    now = time_of_run()
-    new_rows = scored_new_rows(records, store, rules, now, batch_id)
-    write_table(new_rows, load_path, replace="table")
-    loaded = read_table(spark, load_path.rsplit("/", 1)[0], load_path.rsplit("/", 1)[1].removesuffix(".parquet"))
-    return store.select(*STORE_COLUMNS).unionByName(loaded.select(*STORE_COLUMNS))
-
-
-def backfill_store(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_path(spark, "backfill")
+    if not table_exists(spark, target):
+        write_table(store.select(*STORE_COLUMNS), target, ["batch_id"])
+    schema = store.select(*STORE_COLUMNS).schema
+    held = spark.read.schema(schema).parquet(target)
+    batch_id = (held.agg(F.max("batch_id")).first()[0] or 0) + 1
+    new_rows = scored_new_rows(records, held, rules, time_of_run(), batch_id)
+    write_table(new_rows, target, ["batch_id"], replace="partitions")
+    return spark.read.schema(schema).parquet(target).select(*STORE_COLUMNS)
+
+
+def backfill_store(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the archive into the store at ``target`` (by default a new one)."""
     return backfill(
-        spark,
-        read_table(spark, folder, "txn_records"),
-        read_table(spark, folder, "txn_store"),
-        rules_from(spark, folder),
-        f"{base}/load.parquet",
-        f"{base}/quarantine",
+        read_table(spark, folder, "txn_records"), read_table(spark, folder, "txn_store"), rules_from(spark, folder),
+        target or work_path(spark, "store"), work_path(spark, "quarantine-records"),
     )
 
 
@@ -147,15 +139,12 @@ def rebuild_windows(records: DataFrame, rules: RuleSet) -> DataFrame:
     return reports.merchant_window_stats(rows, time_col="event_time")
 
 
-def rebuild_merchant_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild windows from the archive and write them partitioned by day.
-
-    Dynamic partition overwrite replaces the days being rebuilt and keeps others.
-    """
+def rebuild_merchant_windows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild all windows from the archive, in place of those that ``target`` held (by default a new table)."""
     windows = rebuild_windows(read_table(spark, folder, "txn_records"), rules_from(spark, folder))
-    path = work_path(spark, "merchant-windows")
-    write_table(windows.withColumn("day", F.to_date("window_start")), path, ["day"], replace="partitions")
-    return spark.read.parquet(path).drop("day").select(*windows.columns)
+    path = target or work_path(spark, "merchant-windows")
+    write_table(windows.withColumn("day", F.to_date("window_start")), path, ["day"])
+    return spark.read.parquet(path).select(*windows.columns)
 
 
 TIER_SQL = {

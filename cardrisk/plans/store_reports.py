@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrisk.operators import reports, scoring
 from cardrisk.session import work_path
 from cardrisk.sources.sinks import export_json as write_json
+from cardrisk.sources.sinks import write_table
 from cardrisk.sources.tables import read_table
 
 
@@ -56,8 +57,12 @@ def batch_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.batch_label_counts(read_table(spark, folder, "txn_store"))
 
 
-def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.batch_metrics(read_table(spark, folder, "txn_store"))
+def batch_metrics(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The health row of each stored batch, added to the table at ``target`` (by default a new one); a rerun replaces its own rows."""
+    path = target or work_path(spark, "batch-metrics")
+    metrics = reports.batch_metrics(read_table(spark, folder, "txn_store"))
+    write_table(metrics, path, ["batch_id"], replace="partitions")
+    return spark.read.schema(metrics.schema).parquet(path).select(*metrics.columns)
 
 
 def stream_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,3 +26,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``{folder}/{name}.parquet`` (a file or a folder of parts)."""
     use_utc(spark)
     return as_utc_timestamps(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path`` to its end."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(done)

@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.operators import scoring
+from cardrisk.plans import profile_jobs, store_reports
 from cardrisk.plans import scoring_jobs as jobs
 from cardrisk.rules import RuleSet
+from cardrisk.sources.sinks import materialized
 from tests.oracle import assert_same
 
 CASES = [
@@ -46,3 +48,15 @@ def test_long_risk_lists_score_batches(spark):
     row = spark.createDataFrame([("land19999", "home", "Food", 1500.0, 0.0)], "country string, home_country string, merchant_category string, amount double, anomaly_score double")
     scored = scoring.score_transactions(row, RuleSet(names)).first()
     assert (scored["fraud_score"], scored["fraud_label"]) == (0.5, "SUSPICIOUS")
+
+
+def same(one, other):
+    return one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
+
+
+@pytest.mark.parametrize("job", [jobs.backfill_store, jobs.rebuild_merchant_windows, store_reports.batch_metrics, profile_jobs.card_profile_state])
+def test_a_second_run_on_the_same_table_changes_nothing(spark, sf_dir, tmp_path, job):
+    target = str(tmp_path / "table")
+    first = materialized(job(spark, sf_dir, target), "first-run")
+    again = job(spark, sf_dir, target)
+    assert first.count() > 0 and same(first, again)
