@@ -97,20 +97,20 @@ def scored_new_rows(
 def backfill(records: DataFrame, store: DataFrame, rules: RuleSet, target: str, quarantine_path: str) -> DataFrame:
     """Merge the archive into the store kept at ``target``; returns the whole store after the merge.
 
-    The first run fills ``target`` from ``store``.  New rows become a batch of their own,
-    written as a unit, so a rerun after a failure finds no partial copy, and a rerun after
+    The first run fills ``target`` from ``store``.  The new rows of each run become a partition of
+    their own, written as a unit, so a rerun after a failure finds no partial copy, and a rerun after
     success finds nothing new.  Existing rows are untouched.
     """
     spark = records.sparkSession
     rejected = validation.conform_transactions(records).where(F.col("reason").isNotNull())
     write_quarantine(rejected, quarantine_path)
     if not table_exists(spark, target):
-        write_table(store.select(*STORE_COLUMNS), target, ["batch_id"])
+        write_table(store.select(*STORE_COLUMNS, F.lit(0).alias("load")), target, ["load"])
     schema = store.select(*STORE_COLUMNS).schema
     held = spark.read.schema(schema).parquet(target)
     batch_id = (held.agg(F.max("batch_id")).first()[0] or 0) + 1
     new_rows = scored_new_rows(records, held, rules, time_of_run(), batch_id)
-    write_table(new_rows, target, ["batch_id"], replace="partitions")
+    write_table(new_rows.withColumn("load", F.lit(batch_id)), target, ["load"], replace="partitions")
     return spark.read.schema(schema).parquet(target).select(*STORE_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from cardrisk.operators import reports, scoring
 from cardrisk.session import work_path
 from cardrisk.sources.sinks import export_json as write_json
 from cardrisk.sources.sinks import write_table
-from cardrisk.sources.tables import read_table
+from cardrisk.sources.tables import read_table, table_exists
 
 
 def overall_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,11 +58,13 @@ def batch_label_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_metrics(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The health row of each stored batch, added to the table at ``target`` (by default a new one); a rerun replaces its own rows."""
+    """The health row of each stored batch, appended to the table at ``target`` (by default a new one) unless it holds the batch."""
     path = target or work_path(spark, "batch-metrics")
     metrics = reports.batch_metrics(read_table(spark, folder, "txn_store"))
-    write_table(metrics, path, ["batch_id"], replace="partitions")
-    return spark.read.schema(metrics.schema).parquet(path).select(*metrics.columns)
+    if table_exists(spark, path):
+        metrics = metrics.join(spark.read.parquet(path).select("batch_id"), "batch_id", "left_anti")
+    write_table(metrics, path, replace="rows")
+    return spark.read.parquet(path)
 
 
 def stream_health(spark: SparkSession, folder: str) -> DataFrame:

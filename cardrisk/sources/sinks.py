@@ -20,6 +20,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     ``replace='table'`` overwrites the whole table; ``'partitions'`` replaces
     only the partitions present in ``df`` (dynamic overwrite), so a rerun of a
     failed load or a replayed micro-batch rewrites its own partitions only.
+    ``'rows'`` replaces nothing and appends.
     """
     writer = df.write.format("parquet")
     if partition_by:
