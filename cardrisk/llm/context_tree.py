@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +17,12 @@ from cardrisk.sources.sinks import materialized
 
 #: Bytes of context at most; a context and its next byte fill one number.
 DEPTH = 6
-#: The byte before and after each word, and the one after each text.
-SPACE, END = 32, 10
+#: What stands before each text, and the end after it; a space follows each word.
+BEFORE, END = "\0" * (DEPTH - 1) + " ", "\n"
+#: Bytes of text whose contexts a task holds at a time.
+RUN_BYTES = 1_000_000
+#: Grams that are weighed at a time; more only where one pair of bytes has more.
+PORTION = 50_000
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -24,9 +32,20 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(np.prod([x + k for k in range(8)], axis=0))
 
 
+#: The same for the many small counts, after adding a half or one.
+_SMALL = {more: _log_gamma(np.arange(1 << 14) + more) for more in (0.5, 1.0)}
+
+
+def _log_gamma_of(counts: np.ndarray, more: float) -> np.ndarray:
+    table = _SMALL[more]
+    found, large = table[np.minimum(counts, len(table) - 1).astype(np.int64)], counts >= len(table)
+    found[large] = _log_gamma(counts[large] + more)
+    return found
+
+
 def block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability of any sequence with so many zeros and ones under the Krichevsky-Trofimov estimate."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1)
+    return _log_gamma_of(zeros, 0.5) + _log_gamma_of(ones, 0.5) - np.log(np.pi) - _log_gamma_of(zeros + ones, 1.0)
 
 
 def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,45 +88,160 @@ class Trees:
         return chance
 
 
-def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of each word and the space after it: the byte with up to six bytes before it, from the space before the word on."""
-    words = words.cast(pa.large_binary())
-    ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
-    data = np.frombuffer(words.buffers()[2], np.uint8) if words.buffers()[2] else np.zeros(0, np.uint8)
-    size = np.diff(ends)
-    begin = np.cumsum(size + DEPTH + 1) - size - DEPTH - 1  # zeros, a space, the word, a space
-    padded = np.zeros(int((size + DEPTH + 1).sum()) if len(size) else 0, np.int64)
-    padded[begin + DEPTH - 1] = padded[begin + DEPTH + size] = SPACE
-    padded[spread(begin + DEPTH, size)] = data[ends[0] : ends[-1]]
-    at, grams = spread(begin, size + 1), np.zeros(int((size + 1).sum()), np.int64)
+class Texts(NamedTuple):
+    """Some texts: each byte with the six before it, each word's number, where each text's part of both ends, and the distinct words' names."""
+
+    grams: np.ndarray
+    gram_ends: np.ndarray
+    words: np.ndarray
+    word_ends: np.ndarray
+    names: np.ndarray
+
+
+def read_texts(texts: pa.Array) -> Texts:
+    """Lower-cased words, each followed by a space, and an end.  Contexts run on from word to word and start anew with each text."""
+    flat, word_ends = split_words(texts, lower=True)
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(word_ends, flat), " ")
+    last = pa.array(np.where(np.diff(word_ends) > 0, " " + END, END).tolist(), joined.type)
+    whole = pc.binary_join_element_wise(pa.scalar(BEFORE, joined.type), joined, last, pa.scalar("", joined.type)).cast(pa.large_binary())
+    begins = np.frombuffer(whole.buffers()[1], np.int64)[whole.offset : whole.offset + len(whole) + 1]
+    data = np.frombuffer(whole.buffers()[2], np.uint8)[begins[0] : begins[-1]]
+    grams = np.zeros(len(data) - DEPTH, np.int64)
     for k in range(DEPTH + 1):
-        grams = grams << 8 | padded[at + k]
-    return grams, np.concatenate([[0], np.cumsum(size + 1)])
+        grams <<= 8
+        grams |= data[k : k + len(grams)]
+    size = np.diff(begins) - DEPTH
+    at, words = codes(flat)
+    names = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False) if len(words) else np.zeros(0, np.uint64)
+    return Texts(grams[spread(begins[:-1] - begins[0], size)], np.concatenate([[0], np.cumsum(size)]), at, word_ends, names.view(np.int64))
 
 
-#: The end of a text: after a space comes the end byte instead of a word.
-END_GRAM = SPACE << 8 | END
+def _runs(table: pa.Table) -> Iterator[tuple[pa.Table, Texts]]:
+    """The rows in runs of about ``RUN_BYTES``, with their texts."""
+    size = np.cumsum(np.asarray(pc.binary_length(table.column("text"))), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(size // RUN_BYTES)) + 1).tolist(), len(size)]
+    for start, stop in zip(cuts, cuts[1:]):
+        run = table.slice(start, stop - start)
+        yield run, read_texts(run.column("text").combine_chunks())
 
 
-def _word_names(words: pa.Array) -> np.ndarray:
-    """64-bit names of the words; the sign bit tells them from grams."""
-    names = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False) if len(words) else np.zeros(0, np.uint64)
-    return (names | np.uint64(1 << 63)).view(np.int64)
+def added(lists: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some ordered lists, in order, and the sum of each one's counts; one range of keys at a time, to save memory."""
+    longest, done = max((keys for keys, _ in lists), key=len), []
+    edges = longest[:: len(longest) // 16 + 1][1:]
+    cuts = [[0, *np.searchsorted(keys, edges), len(keys)] for keys, _ in lists]
+    for i in range(len(edges) + 1):
+        keys, at = np.unique(np.concatenate([k[c[i] : c[i + 1]] for (k, _), c in zip(lists, cuts)]), return_inverse=True)
+        counts = np.concatenate([n[c[i] : c[i + 1]] for (_, n), c in zip(lists, cuts)])
+        done.append((keys, np.bincount(at, weights=counts, minlength=len(keys)).astype(np.int64)))
+    return np.concatenate([k for k, _ in done]), np.concatenate([n for _, n in done])
 
 
-def _read(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each word's number, where each text's words begin and end, and the distinct words."""
-    flat, offsets = split_words(texts.combine_chunks(), lower=True)
-    at, words = codes(flat)
-    return at, offsets, words
+def _counted(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct grams and word names of all rows, each with its count in the training rows."""
+    grams, names = [], []
+    for run, texts in _runs(table):
+        learnt = np.asarray(run.column("trained").combine_chunks()).astype(np.int64)
+        marked = np.sort(texts.grams << 1 | np.repeat(learnt, np.diff(texts.gram_ends)))
+        first = np.flatnonzero(np.diff(marked, prepend=-1))
+        grams.append((marked[first] >> 1, (np.diff(first, append=len(marked)) * (marked[first] & 1)).astype(np.int32)))
+        counts, order = np.bincount(texts.words, weights=np.repeat(learnt, np.diff(texts.word_ends)), minlength=len(texts.names)), np.argsort(texts.names)
+        names.append((texts.names[order], counts[order]))
+    return [added(grams), added(names)]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """64-bit numbers by their bytes' places, so that high bytes, mostly equal, compress well."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _dealt(keys: np.ndarray, shares: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys' order by share, and where each share ends in it."""
+    share = (keys & 65535) * 40_503 % 65_521 % shares
+    return np.argsort(share, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(share, minlength=shares))])
+
+
+REPORT = "part int, share int, grams binary, seen binary, names binary, counts binary"
+
+
+def report(part: int, grams: np.ndarray, seen: np.ndarray, names: np.ndarray, counts: np.ndarray, shares: int) -> pa.Table:
+    """What one group of texts holds, a row per share of the model.  Grams whose contexts end in the same two bytes are in one share."""
+    columns = {"part": np.full(shares, part, np.int32), "share": np.arange(shares, dtype=np.int32)}
+    for (key, keys), (count, n), dealt in ((("grams", grams), ("seen", seen), grams >> 8), (("names", names), ("counts", counts), names)):
+        order, ends = _dealt(dealt, shares)
+        keys, n = keys[order], n[order]
+        columns[key] = pa.array([pack(np.diff(keys[a:b], prepend=0)) for a, b in zip(ends, ends[1:])], pa.binary())
+        columns[count] = pa.array([pack(n[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
+    return pa.table(columns)
 
 
-def score(docs: DataFrame, training: Column, group_chars: int = 24_000_000) -> DataFrame:
+def _merged(table: pa.Table, key: str, count: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of one share and their counts over all groups, each group's keys as places in these, and where each group ends."""
+    lists = [np.cumsum(unpack(x)) for x in table.column(key).to_pylist()]
+    keys, at = np.unique(np.concatenate(lists), return_inverse=True)
+    counts = np.concatenate([unpack(x) for x in table.column(count).to_pylist()])
+    return keys, np.bincount(at, weights=counts, minlength=len(keys)), at, np.concatenate([[0], np.cumsum([len(x) for x in lists])])
+
+
+def _portions(grams: np.ndarray) -> list[np.ndarray]:
+    """Places of the grams in portions; those whose contexts end in the same two bytes stay together."""
+    pairs = grams >> 8 & 65535
+    order = np.argsort(pairs, kind="stable")
+    first = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    return np.split(order, first[1:][np.diff(first // PORTION) > 0]) if len(grams) else []
+
+
+def answers(reports: DataFrame) -> tuple[DataFrame, int, int]:
+    """For each row of ``reports``, in its order: the code length in ``bits`` of each gram's last byte, given those before it, and each word's count.
+
+    Also returns how many words, and how many distinct ones, training has.  Each share of the model is weighed alone.  What
+    lies above the shares, 256 contexts of one byte at most, is weighed once from their results.
+    """
+    lower = lambda grams, seen: Trees(grams, seen, range(DEPTH, 1, -1))
+
+    def tops(table: pa.Table) -> pa.Table:
+        grams, seen, _, _ = _merged(table, "grams", "seen")
+        counts = _merged(table, "names", "counts")[1]
+        found = [("words", np.arange(2), np.array([counts.sum(), np.count_nonzero(counts)]))]
+        for own in _portions(grams):
+            keys, weighted = lower(grams[own], seen[own]).top
+            found += [("nodes", keys & 65535, weighted), ("pairs", grams[own] & 65535, seen[own])]
+        sums_of = [(kind, *np.unique(keys, return_inverse=True), values) for kind, keys, values in found]
+        return pa.concat_tables([pa.table({"kind": [kind] * len(keys), "key": keys, "value": np.bincount(at, weights=values)}) for kind, keys, at, values in sums_of])
+
+    # At most 256 contexts times 255 bit positions, and as many times 256 bytes.
+    above = reports.groupBy("share").applyInArrow(tops, "kind string, key long, value double").groupBy("kind", "key").agg(F.sum("value").alias("value")).toPandas().sort_values("key")
+    of = {kind: (rows["key"].to_numpy(np.int64), rows["value"].to_numpy(float)) for kind, rows in above.groupby("kind")}
+    upper = Trees(*of["pairs"], range(1, -1, -1), of["nodes"]) if "pairs" in of else None
+
+    def price(table: pa.Table) -> pa.Table:
+        grams, seen, at, ends = _merged(table, "grams", "seen")
+        bits = np.zeros(len(grams), np.float32)
+        for own in _portions(grams):
+            one, (_, bit) = upper.mixed(grams[own], lower(grams[own], seen[own]).mixed(grams[own])), _bits(grams[own])
+            bits[own] = -np.log2(np.where(bit == 1, one, 1 - one)).sum(axis=1)
+        bits = bits[at]
+        _, counts, name, name_ends = _merged(table, "names", "counts")
+        return pa.table({
+            "part": table.column("part"), "share": table.column("share"),
+            "bits": pa.array([bits[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+            "counts": pa.array([pack(counts[name[a:b]]) for a, b in zip(name_ends, name_ends[1:])], pa.binary()),
+        })
+
+    words, distinct = map(int, of["words"][1]) if "words" in of else (0, 0)
+    return reports.groupBy("share").applyInArrow(price, "part int, share int, bits binary, counts binary"), words, distinct
+
+
+def score(docs: DataFrame, training: Column, group_chars: int = 20_000_000) -> DataFrame:
     """The log10 probability of every whole text under a model of the ``training`` rows' texts.
 
     A text is its lower-cased words, each followed by a space, and an end.  Each byte is
-    eight binary decisions.  For every decision, trees over the up to six bytes before it
-    (not beyond the space before the word) weigh Krichevsky-Trofimov estimates of all depths.
+    eight binary decisions.  For every decision, trees over the up to six bytes before it,
+    across words, weigh Krichevsky-Trofimov estimates of all depths.
     ``base_score`` is the add-half estimate over whole words and the end.
 
     Texts are dealt by hash into groups of about ``group_chars`` characters.  Each group reports
@@ -118,75 +252,39 @@ def score(docs: DataFrame, training: Column, group_chars: int = 24_000_000) -> D
     ``base_score``, ``score`` and ``bits_per_byte``.  Null texts are empty, and repeated rows count each.
     Without training rows every byte has the chance 1/256.
     """
-    spark = docs.sparkSession
-    prepare(spark)
+    prepare(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("trained"))
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    total = rows.agg(F.sum(F.length("text")).alias("chars"), F.count_if("trained").alias("texts")).first()
+    size, texts = total["chars"] or 0, total["texts"]
+    shares = min(1000, max(8, size // 4_000_000))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // group_chars + 1)).cast("int"))
 
-    def report(table: pa.Table) -> pa.Table:
-        at, offsets, words = _read(table.column("text"))
-        learnt = np.asarray(table.column("trained").combine_chunks())
-        counts = np.bincount(at, weights=np.repeat(learnt, np.diff(offsets)), minlength=len(words)).astype(np.int64)
-        grams, ends = word_grams(words)
-        names, number = np.unique(np.append(grams, END_GRAM), return_inverse=True)
-        seen = np.bincount(number, weights=np.append(np.repeat(counts, np.diff(ends)), learnt.sum()), minlength=len(names)).astype(np.int64)
-        keys = np.concatenate([names, _word_names(words)])
-        part = np.full(len(keys), table.column("part")[0].as_py(), np.int32)
-        return pa.table({"part": part, "key": keys, "n": np.concatenate([seen, counts])})
-
-    needed = materialized(rows.groupBy("part").applyInArrow(report, "part int, key long, n long"), "corpus-counts")
-    totals = materialized(needed.groupBy("key").agg(F.sum("n").alias("n")), "corpus-totals")
-    words = totals.where("key < 0").agg(F.sum("n").alias("words"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    texts = totals.where(F.col("key") == END_GRAM).agg(F.sum("n")).first()[0] or 0
-    all_tokens, kinds = (words["words"] or 0) + texts, (words["distinct"] or 0) + (texts > 0)
-    model = gram_bits(totals.where("key >= 0"))
-    values = model.select(F.col("gram").alias("key"), F.col("bits").alias("value")).union(totals.where("key < 0").select("key", F.col("n").cast("double")))
-    answers = needed.select("part", "key").join(values, "key")
+    def describe(table: pa.Table) -> pa.Table:
+        (grams, seen), (names, counts) = _counted(table)
+        return report(table.column("part")[0].as_py(), grams, seen, names, counts, shares)
+
+    answered, words, distinct = answers(materialized(rows.groupBy("part").applyInArrow(describe, REPORT), "corpus-counts"))
+    all_tokens, kinds = words + texts, distinct + (texts > 0)
 
     def rate(table: pa.Table, given: pa.Table) -> pa.Table:
-        at, offsets, words = _read(table.column("text"))
-        keys, value = given.column("key").to_numpy(), given.column("value").to_numpy()
-        order = np.argsort(keys)
-        keys, value = keys[order], value[order]
-        of = lambda names: value[np.searchsorted(keys, names)]
-        grams, ends = word_grams(words)
-        count = of(_word_names(words))
+        (grams, _), (names, _) = _counted(table)
+        given = given.sort_by("share")
+        price, count = np.zeros(len(grams)), np.zeros(len(names), np.int64)
+        price[_dealt(grams >> 8, shares)[0]] = np.frombuffer(b"".join(given.column("bits").to_pylist()), np.float32)
+        count[_dealt(names, shares)[0]] = np.concatenate([unpack(x) for x in given.column("counts").to_pylist()])
         base = lambda c: np.log10((c + 0.5) / (all_tokens + 0.5 * (kinds + 1)))
-        tokens = np.diff(offsets) + 1
-        bits = sums(sums(of(grams), ends)[at], offsets) + of(np.array([END_GRAM]))
-        length = sums((np.diff(ends))[at], offsets) + 1
-        return pa.table({
-            "doc_id": table.column("doc_id"), "trained": table.column("trained"), "n_tokens": tokens, "n_known": sums((count > 0)[at], offsets) + int(texts > 0),
-            "train_tokens": np.full(len(tokens), all_tokens), "base_score": sums(base(count)[at], offsets) + base(texts), "score": -bits * np.log10(2), "bits_per_byte": bits / length,
-        })
+        done = []
+        for run, read in _runs(table):
+            own, at = np.unique(read.grams, return_inverse=True)
+            bits = sums(price[np.searchsorted(grams, own)][at], read.gram_ends)
+            known = count[np.searchsorted(names, read.names)][read.words]
+            tokens = np.diff(read.word_ends) + 1
+            done.append(pa.table({
+                "doc_id": run.column("doc_id"), "trained": run.column("trained"), "n_tokens": tokens, "n_known": sums(known > 0, read.word_ends) + int(texts > 0),
+                "train_tokens": np.full(len(tokens), all_tokens), "base_score": sums(base(known), read.word_ends) + base(texts),
+                "score": -bits * np.log10(2), "bits_per_byte": bits / np.diff(read.gram_ends),
+            }))
+        return pa.concat_tables(done)
 
     schema = "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return rows.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(rate, schema)
-
-
-def gram_bits(totals: DataFrame, group_grams: int = 20_000) -> DataFrame:
-    """The code length in bits of the last byte of every gram (``key``), given those before it and the training counts ``n``.
-
-    Contexts that end in the same two bytes are weighed together, some such groups to a
-    task.  What lies above them, 256 contexts of one byte at most, is weighed once from their results.
-    """
-    groups = max(8, totals.count() // group_grams)
-    dealt = totals.withColumn("group", F.pmod(F.xxhash64(F.expr("shiftright(key, 8) & 65535")), F.lit(groups)).cast("int"))
-    lower = lambda rows: Trees(rows["key"].to_numpy(), rows["n"].to_numpy(float), range(DEPTH, 1, -1))
-
-    def tops(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, weighted = lower(rows).top
-        return pd.DataFrame({"key": keys & 65535, "weighted": weighted}).groupby("key", as_index=False).sum()
-
-    # 256 contexts times 255 bit positions at most.
-    below = dealt.groupBy("group").applyInPandas(tops, "key long, weighted double").groupBy("key").agg(F.sum("weighted").alias("weighted")).toPandas()
-    pairs = totals.groupBy(F.expr("key & 65535").alias("key")).agg(F.sum("n").alias("n")).toPandas()
-    upper = Trees(pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(float), range(1, -1, -1), (below["key"].to_numpy(np.int64), below["weighted"].to_numpy(float)))
-
-    def price(rows: pd.DataFrame) -> pd.DataFrame:
-        grams = rows["key"].to_numpy()
-        one, (_, bit) = upper.mixed(grams, lower(rows).mixed(grams)), _bits(grams)
-        return pd.DataFrame({"gram": grams, "bits": -np.log2(np.where(bit == 1, one, 1 - one)).sum(axis=1)})
-
-    return dealt.groupBy("group").applyInPandas(price, "gram long, bits double")
+    return rows.groupBy("part").cogroup(answered.groupBy("part")).applyInArrow(rate, schema)

@@ -60,9 +60,21 @@ def test_likelihoods_count_words_and_prefer_known_text(spark):
 
 def test_chances_of_all_next_bytes_sum_to_one(spark):
     counts = {"ab": 5, "ac": 2, "b ": 3}
-    grams = [(ord(" ") << 16 | ord(x) << 8 | ord(y), counts.get(x + y, 0)) for x in "a" for y in map(chr, range(256))]
-    bits = context_tree.gram_bits(spark.createDataFrame(grams, "key long, n long"))
-    assert sum(2 ** -r["bits"] for r in bits.collect()) == pytest.approx(1)
+    grams = np.array([ord(" ") << 16 | ord(x) << 8 | ord(y) for x in "a" for y in map(chr, range(256))])
+    seen = np.array([counts.get(chr(g >> 8 & 255) + chr(g & 255), 0) for g in grams])
+    none = np.zeros(0, np.int64)
+    reports = context_tree.report(0, grams, seen, none, none, 8).to_pandas()
+    priced, _, _ = context_tree.answers(spark.createDataFrame(reports, context_tree.REPORT))
+    bits = np.concatenate([np.frombuffer(r["bits"], np.float32) for r in priced.collect()])
+    assert len(bits) == 256 and sum(2.0**-bits) == pytest.approx(1)
+
+
+def test_likelihood_depends_on_the_order_of_words(spark):
+    texts = ["salt and pepper or bread and butter"] * 20 + ["pepper and salt", "and pepper salt", "bread and butter", "butter bread and"]
+    scored = {r["doc_id"]: r for r in context_tree.score(documents(spark, texts), F.col("doc_id") < 20, group_chars=200).collect()}
+    assert len(scored) == len(texts)
+    assert scored[22]["score"] > scored[23]["score"] + 0.5 and scored[20]["score"] != scored[21]["score"]
+    assert scored[22]["base_score"] == pytest.approx(scored[23]["base_score"])
 
 
 def test_mix_meets_its_targets(spark):
