@@ -16,6 +16,8 @@ KINDS = (
     ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{24,}+", 0, 24),
 )
 MARK = "[SECRET]"
+#: Characters on each side of a match that tell one use of a credential from a copy of it.
+AROUND = 40
 
 
 def _by_kind(values: list[int]) -> Column:
@@ -30,9 +32,13 @@ def _hits(text: Column, kind: str, pattern: str, group: int) -> Column:
     hit = lambda z, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("nth"), F.length(z["pieces"]).alias("gap"), F.length(z["matches"]).alias("length"),
         F.length(z["values"]).alias("value_length"), F.sha2(z["values"], 256).alias("value"),
+        F.xxhash64(F.right(z["pieces"], F.lit(AROUND)), F.left(z["after"], F.lit(AROUND))).alias("around"),
     )
-    zipped = F.arrays_zip(F.slice(pieces, F.lit(1), F.size(matches)).alias("pieces"), matches.alias("matches"), values.alias("values"))
-    none = F.array().cast("array<struct<kind:string,nth:int,gap:int,length:int,value_length:int,value:string>>")
+    zipped = F.arrays_zip(
+        F.slice(pieces, F.lit(1), F.size(matches)).alias("pieces"), F.slice(pieces, F.lit(2), F.size(matches)).alias("after"),
+        matches.alias("matches"), values.alias("values"),
+    )
+    none = F.array().cast("array<struct<kind:string,nth:int,gap:int,length:int,value_length:int,value:string,around:bigint>>")
     return F.when(text.rlike(pattern), F.transform(zipped, hit)).otherwise(none)
 
 
@@ -48,21 +54,26 @@ def scan(docs: DataFrame, text: str = "text", owner: str = "source", repository:
     return materialized(rows, "secret-hits")
 
 
-def judge(scanned: DataFrame, max_owners: int = 3) -> DataFrame:
+def judge(scanned: DataFrame, max_owners: int = 3, max_repositories: int = 10, owner_share: float = 0.05, repository_share: float = 0.0001) -> DataFrame:
     """One row per found credential: ``row``, ``kind``, ``start``, ``end`` (code points, end exclusive), ``n_owners``, ``n_repositories``, ``live``.
 
     A credential's hash is counted over the whole corpus by distinct owners and
-    repositories.  Held by at most ``max_owners`` owners it looks ``live``; a value that
-    more owners carry is a copied example.  Matches of the three named kinds are all
+    repositories.  Where the text around it is the same, it is one use that was copied, and only
+    the first owner and repository count.  It looks ``live`` if few hold it: at most ``max_owners`` owners, or
+    ``owner_share`` of all if that is more, and likewise for repositories.  A value that
+    more owners or repositories use is an example.  Matches of the three named kinds are all
     returned; an ``opaque`` run is returned only if it is live and no named match overlaps it.
     """
     before = Window.partitionBy("row", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = scanned.where(F.size("hits") > 0).select("row", "owner", "repository", F.explode("hits").alias("hit")).select("row", "owner", "repository", "hit.*")
     found = found.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(before)).where(F.col("value_length") >= _by_kind([k[3] for k in KINDS]))
-    found = found.select("row", "owner", "repository", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "value")
-    held = found.groupBy("value", "owner", "repository").agg(F.lit(1).alias("_one")).groupBy("value", "owner").agg(F.count("*").alias("_repositories"))
+    found = found.select("row", "owner", "repository", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "value", "around")
+    uses = found.groupBy("value", "around").agg(F.min(F.struct("owner", "repository")).alias("_first")).select("value", "_first.*")
+    held = uses.groupBy("value", "owner", "repository").agg(F.lit(1).alias("_one")).groupBy("value", "owner").agg(F.count("*").alias("_repositories"))
     held = held.groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("_repositories").alias("n_repositories"))
-    rated = found.join(held, "value").withColumn("live", F.col("n_owners") <= max_owners)
+    total = scanned.agg(F.count_distinct("owner").alias("owners"), F.count("*").alias("repositories")).first()
+    few = (F.col("n_owners") <= max(max_owners, owner_share * total["owners"])) & (F.col("n_repositories") <= max(max_repositories, repository_share * total["repositories"]))
+    rated = found.join(held, "value").withColumn("live", few)
     near = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("row").orderBy("start").rowsBetween(1, Window.unboundedFollowing)
     named = F.col("kind") != "opaque"

@@ -32,6 +32,18 @@ def test_secrets_that_few_owners_hold_are_redacted(spark):
     assert secrets.redact(docs.where("false")).count() == 0
 
 
+def test_copies_of_a_secret_are_one_use_and_many_uses_are_an_example(spark):
+    passage = "The deployment notes of the old cluster say that the key is {} and that it must be changed every month."
+    shared = [f"{'intro ' * i}{passage.format(HEX)}{' outro' * i}" for i in range(1, 7)]  # one passage in different documents of six sources
+    copied = [f"copy of key {ACCESS} here"] * 6
+    example = [f"page {i} shows {HEX[::-1]} as sample {i}" for i in range(60)]  # one source uses it all over
+    texts = shared + copied + example
+    rows = [(i, t, f"source{i % 6}" if i < 12 else "manual", None) for i, t in enumerate(texts)]
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(secrets.MARK in clean[i] for i in range(12))
+    assert all(clean[i] == texts[i] for i in range(12, len(texts)))
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = np.random.default_rng(4)
     good, bad = ["river", "stone", "cloud", "garden", "window"], ["grumblefoot", "snarkwit"]
