@@ -70,7 +70,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, max_pivots: int = 2
     score so far.  Large cells are split into blocks.
 
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``; ties go to the smaller id.  Rows that
-    share the query's id are never its answers; an empty table gives no rows.
+    share the query's id are never its answers, and a repeated query row asks once; an empty table gives no rows.
     """
     prepare(vectors.sparkSession)
     n = vectors.count()
@@ -89,7 +89,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, max_pivots: int = 2
     placed = materialized(vectors.select("id", "v").mapInPandas(near, "id long, v array<double>, cell int, away double"), "vector-cells")
     summary = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).toPandas()
     sizes = dict(zip(summary["cell"].tolist(), summary["n"].tolist()))
-    queries = placed.where(is_query)
+    queries = placed.where(is_query).dropDuplicates(["id", "v"])  # a repeated row would give each answer again
     first = materialized(_answers(queries, placed, sizes, k), "own-cell-answers")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     least = first.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))

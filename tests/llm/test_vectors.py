@@ -25,6 +25,15 @@ def test_nearest_vectors_match_all_products(spark, count):
     assert sorted(map(tuple, found)) == brute_top(rows, range(0, count, 1000), 5)
 
 
+def test_repeated_query_rows_ask_once(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.integers(-9, 9, 4).astype(float).tolist()) for i in range(9000)]
+    vectors = spark.createDataFrame(rows + [rows[0], rows[0], rows[3000]], "id long, v array<double>")
+    found = nearest.top_k(vectors, F.col("id").isin(0, 3000), k=5).where("id not in (0, 3000)").collect()
+    expected = [r for r in brute_top(rows, (0, 3000), 5) if r[2] not in (0, 3000)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_nearest_of_an_empty_table(spark):
     vectors = spark.createDataFrame([], "id long, v array<double>")
     assert nearest.top_k(vectors, F.col("id") > 0).count() == 0
