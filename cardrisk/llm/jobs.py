@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import context_tree, lengths, mixing, near_duplicates, nearest, packing, repeats, secrets, toxicity, vector_links
+from cardrisk.llm import (
+    context_tree, importance, lengths, mixing, near_duplicates, nearest, packing, repeats, secrets, token_files, toxicity, vector_codes, vector_links,
+)
 from cardrisk.llm.vectors import usable
+from cardrisk.session import work_path
 from cardrisk.sources.tables import read_table
 
 
@@ -89,3 +92,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(read_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda s, x: s + x["stop"] - x["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn the likelier the more their words resemble the benchmark's."""
+    drawn = importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents as files of token ids, read back: where each one starts, its number of ids and their checksum."""
+    path = work_path(spark, "token-ids")
+    token_files.write_ids(read_table(spark, folder, "documents"), path)
+    read = token_files.read_ids(spark, path)
+    return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def short_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as sixteen codebook entries, with its coding error and that of its label."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return vector_codes.vector_codes(vectors).select("vec_id", code.alias("code"), "error", "label_error", "codebooks_sha256")

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.llm.words import WordEncoder, column, in_batches, prepare, tokenizer_path
+from cardrisk.llm.words import WordEncoder, column, encoder, in_batches, prepare, tokenizer_path
+from cardrisk.sources.sinks import materialized
 
 #: Lengths that share a stripe are summed in one task; stripes meet as one row each.
 STRIPE = 4096
@@ -20,9 +21,8 @@ def encoded_lengths(docs: DataFrame, tokenizer_file: str | None = None, text: st
     path = tokenizer_path(tokenizer_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
         for batch in in_batches(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(encoder.counts(column(batch, "text")), pa.int64())], ["n_tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array(encoder(WordEncoder, path).counts(column(batch, "text")), pa.int64())], ["n_tokens"])
 
     return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "n_tokens long")
 
@@ -36,10 +36,10 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     and ``docs_share``, the share of documents no longer than it, so that the first
     row with ``docs_share >= q`` holds the quantile q.  An empty table gives no rows.
 
-    Documents are counted per length before they are shuffled.  The suffix sums run
+    Documents are counted per length before they are shuffled, and the counts are written, so each text is encoded once.  The suffix sums run
     within stripes of lengths; only one row per stripe is put in order as a whole.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    counts = materialized(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "length-counts")
     counts = counts.withColumn("_stripe", F.floor(F.col("n_tokens") / STRIPE)).withColumn("_tokens", F.col("n_tokens") * F.col("n_docs"))
     beyond = Window.orderBy(F.desc("_stripe")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.words import WordEncoder, column, in_batches, prepare, spread, tokenizer_path
+from cardrisk.llm.words import WordEncoder, column, encoder, in_batches, prepare, spread, tokenizer_path
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -99,7 +99,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048,
     path = tokenizer_path(tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence = WordEncoder(path), TaskContext.get().partitionId() << 36
+        sequence = TaskContext.get().partitionId() << 36
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
         def packed() -> Iterator[pa.RecordBatch]:
@@ -131,7 +131,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048,
             held.clear()
 
         for batch in in_batches(batches):
-            ids, ends = encoder.encode(column(batch, "text"))
+            ids, ends = encoder(WordEncoder, path).encode(column(batch, "text"))
             held.append((batch.column("doc_id"), np.insert(ids, ends[1:], np.uint32(end_id)).astype("<u4"), np.diff(ends) + 1))
             if sum(len(h[1]) for h in held) >= buffer_tokens:
                 yield from packed()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,14 +67,52 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+#: Bytes of ASCII punctuation, and those after which it always starts a token of its own: digits and letters.
+_MARKS, _ALNUM = np.zeros(256, bool), np.zeros(256, bool)
+_ALNUM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_MARKS[0x21:0x7F] = ~_ALNUM[0x21:0x7F]
+#: The last byte of U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000, and the byte before it.
+_WIDE_LAST, _WIDE_BEFORE = np.zeros(256, bool), np.zeros(256, bool)
+_WIDE_LAST[[0x85, 0xA0, *range(0x80, 0x8B), 0xA8, 0xA9, 0xAF, 0x9F]] = True
+_WIDE_BEFORE[[0xC2, 0x9A, 0x80, 0x81]] = True
+
+
+def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Buffer | None]:
+    """Where each text begins and ends, the bytes of all, and the buffer that holds them."""
+    borders = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    buffer = texts.buffers()[2]
+    return borders, np.frombuffer(buffer, np.uint8) if buffer else np.zeros(0, np.uint8), buffer
+
+
+def _cut(borders: np.ndarray, buffer: pa.Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(borders) - 1, [None, pa.py_buffer(borders), buffer])
+
+
+def without_marks(words: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words with the punctuation at their ends as words of its own, which leaves fewer distinct ones."""
+    borders, data, buffer = _buffers(words)
+    if not len(words) or borders[0] == borders[-1]:
+        return words, offsets
+    ends, begins = borders[1:].copy(), borders[:-1]
+    todo = np.flatnonzero(ends > begins)
+    while len(todo := todo[(ends[todo] > begins[todo]) & _MARKS[data[ends[todo] - 1]]]):
+        ends[todo] -= 1
+    cut = (ends > begins) & (ends < borders[1:])
+    cut[cut] = _ALNUM[data[ends[cut] - 1]]
+    cut &= ~np.asarray(pc.match_substring(words, "<|"))  # may name a token of its own
+    before = np.concatenate([[0], np.cumsum(cut)])
+    return _cut(np.sort(np.concatenate([borders, ends[cut]])), buffer), offsets + before[offsets]
+
+
 class WordEncoder:
     """Token ids of whole texts, asking the tokenizer for each distinct word once.
 
-    Right for tokenizers that never join text across white space and drop the
-    white space itself.  At most ``keep`` words are remembered between batches.
+    Right for tokenizers that never join text across white space, drop the white space
+    itself, and keep letters and digits apart from punctuation after them.  At most
+    ``keep`` words, and those of one batch, are remembered.
     """
 
-    def __init__(self, tokenizer_file: str, keep: int = 600_000):
+    def __init__(self, tokenizer_file: str, keep: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -80,32 +120,33 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(1 << 18, np.int64)  # ends[n + 1] is where word n's ids end
-
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        n, sizes = len(self.numbers), np.fromiter(map(len, found), np.int64, len(found))
-        ends = self.ends[n] + np.cumsum(sizes)
-        while len(self.ends) <= n + len(words):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        while len(self.ids) < ends[-1]:
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.ends[n] : ends[-1]] = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-        self.ends[n + 1 : n + 1 + len(words)] = ends
-        self.numbers.update(zip(words, range(n, n + len(words))))
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)  # known word n has the ids ends[n] .. ends[n + 1]
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts in one array, and where each text's begin and end."""
+        flat, offsets = split_words(texts)
+        return without_marks(flat.cast(pa.large_string()), offsets)
+
+    def _learn(self, words: pa.Array) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.known = pa.concat_arrays([self.known, words])
 
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of each word of the texts, and where each text's words begin and end."""
-        flat, offsets = split_words(texts)
+        flat, offsets = self.split(texts)
         at, distinct = codes(flat)
-        words = distinct.to_pylist()
-        if len(self.numbers) > self.keep:
+        if len(self.known) > self.keep:
             self.forget()
-        if new := [w for w in words if w not in self.numbers]:
-            self._learn(new)
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        numbers = pc.index_in(distinct, value_set=self.known)
+        new = np.asarray(numbers.is_null())
+        numbers = np.array(pc.fill_null(numbers, 0), np.int64)
+        numbers[new] = len(self.known) + np.arange(new.sum())
+        if new.any():
+            self._learn(distinct.filter(pa.array(new)))
         return numbers[at], offsets
 
     def counts(self, texts: pa.Array) -> np.ndarray:
@@ -121,9 +162,33 @@ class WordEncoder:
         return self.ids[spread(self.ends[numbers], sizes)], ends[offsets]
 
 
-def tokenizer_path(tokenizer_file: str | None) -> str:
-    """The given file, or the white-space dropping BPE in the folder that ``TOKENIZER_DIR`` names."""
-    return tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+class SpacedWordEncoder(WordEncoder):
+    """The same for byte-level tokenizers that keep white space, the last space with the word after it.
+
+    A text is cut wherever white space follows something else, which is always a border between tokens.
+    """
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        borders, data, buffer = _buffers(texts.cast(pa.large_string()))
+        if borders[-1] == borders[0]:
+            return pa.array([], pa.large_string()), np.zeros(len(texts) + 1, np.int64)
+        own = data[borders[0] : borders[-1]]
+        cuts = np.flatnonzero((own[1:] <= 32) & (own[:-1] > 32)) + borders[0] + 1
+        # Some other characters end in the same two bytes as white space outside ASCII, which only makes a piece longer.
+        cuts = cuts[~(_WIDE_LAST[data[cuts - 1]] & _WIDE_BEFORE[data[np.maximum(cuts - 2, 0)]])]
+        starts = np.union1d(cuts, borders[:-1][borders[:-1] < borders[1:]])
+        return without_marks(_cut(np.append(starts, borders[-1]), buffer), np.searchsorted(starts, borders))
+
+
+@lru_cache(maxsize=1)
+def encoder(kind: type[WordEncoder], tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps the words it has learnt from task to task."""
+    return kind(tokenizer_file)
+
+
+def tokenizer_path(tokenizer_file: str | None, name: str = "word_bpe_49k.json") -> str:
+    """The given file, or the one called ``name`` (by default a BPE that drops white space) in the folder that ``TOKENIZER_DIR`` names."""
+    return tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
