@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,8 +14,8 @@ from cardrisk.llm.vectors import matrix, usable
 from cardrisk.llm.words import prepare
 from cardrisk.sources.sinks import materialized
 
-#: Rows in a block; node pairs looked at together.
-BLOCK, STEP = 4_000, 1_000_000
+#: Rows in a block; bytes of vectors compared together; links kept before they are merged.
+BLOCK, STEP_BYTES, MAX_LINKS = 4_000, 32_000_000, 1_000_000
 #: Radii of the nested levels; below the last one, nodes open into their vectors.
 RADII = (2.0, 1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125)
 
@@ -51,67 +53,100 @@ class CoverTree:
         return first, np.searchsorted(self.cuts[level + 1], self.high[level][nodes]) - first
 
 
-def linked(left: CoverTree, right: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """How many of the other tree's vectors each vector is linked with, and enough links to join what belongs together.
+def _pairs(first: np.ndarray, many: np.ndarray, first_other: np.ndarray, many_other: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of a child of one node with a child of the other, for each pair of nodes, at most ``step`` at a time."""
+    total = np.concatenate([[0], np.cumsum(many * many_other)])
+    for low in range(0, int(total[-1]), step):
+        at = np.arange(low, min(low + step, int(total[-1])))
+        which = np.searchsorted(total, at, "right") - 1
+        place = at - total[which]
+        yield first[which] + place // many_other[which], first_other[which] + place % many_other[which]
+
+
+def _distinct(places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places, in order, and where each of ``places`` is among them."""
+    held = np.zeros(size, bool)
+    held[places] = True
+    return np.flatnonzero(held), (np.cumsum(held) - 1)[places]
+
+
+def cosines(x: np.ndarray, i: np.ndarray, y: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The products of the vectors ``x[i]`` and ``y[j]``, by one matrix product where that saves work."""
+    (a, at), (b, bt) = _distinct(i, len(x)), _distinct(j, len(y))
+    if len(a) * len(b) <= 4 * len(i):
+        return (x[a] @ y[b].T)[at, bt]
+    return np.einsum("ij,ij->i", x[i], y[j])
+
+
+class Links:
+    """Which points belong together, from any number of links, in bounded memory."""
 
+    def __init__(self, size: int):
+        self.label, self.held, self.waiting = np.arange(size), [], 0
+
+    def add(self, one: np.ndarray, two: np.ndarray) -> None:
+        self.held.append((one, two))
+        self.waiting += len(one)
+        if self.waiting > MAX_LINKS:
+            self.least()
+
+    def least(self) -> np.ndarray:
+        """The smallest point that links connect each point with."""
+        one, two = (np.concatenate([np.zeros(0, np.int64), *[h[s] for h in self.held]]) for s in (0, 1))
+        label, before = self.label, None
+        one, two = label[one], label[two]
+        while before is None or (label != before).any():
+            before = label.copy()
+            low = np.minimum(label[one], label[two])
+            np.minimum.at(label, one, low)
+            np.minimum.at(label, two, low)
+            label = label[label]
+        self.label, self.held, self.waiting = label, [], 0
+        return label
+
+
+def linked(left: CoverTree, right: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many of the other tree's vectors each vector is linked with, and the smallest point that each belongs with.
+
+    Points are those of the left tree and then, if it is another one, those of the right.
     A pair of nodes is left out when even its nearest vectors are too far apart, and
     taken as a whole when even its furthest are near enough.  For one tree twice,
     each vector is linked with itself too.
     """
-    limit, margin = np.sqrt(2 - 2 * cosine), 1e-9
+    limit, margin = np.sqrt(2 - 2 * cosine), 1e-6
     counts = np.zeros(len(left.points) + 1, np.int64), np.zeros(len(right.points) + 1, np.int64)
-    links: list[tuple[np.ndarray, np.ndarray]] = []
-    todo = [(0, np.array([0]), np.array([0]))]
+    more = 0 if left is right else len(left.points)
+    links, step = Links(more + len(right.points)), max(1, STEP_BYTES // (16 * left.points.shape[1]))
+    todo = [iter([(np.array([0]), np.array([0]))])]  # one portion of node pairs per level is open at a time
     while todo:
-        level, a, b = todo.pop()
+        level, (a, b) = len(todo) - 1, next(todo[-1], (None, None))
+        if a is None:
+            todo.pop()
+            continue
         last = level == len(RADII)
-        x, y = left.points[left.low[level][a]], right.points[right.low[level][b]]
+        i, j = left.low[level][a], right.low[level][b]
+        product = cosines(left.points, i, right.points, j)
         if last:
-            near = whole = np.einsum("ij,ij->i", x, y) >= cosine
+            close = np.flatnonzero(np.abs(product - cosine) < margin)
+            product[close] = np.einsum("ij,ij->i", left.points[i[close]], right.points[j[close]])
+            near = whole = product >= cosine
         else:
-            apart, reach = np.sqrt(((x - y) ** 2).sum(axis=1)), left.reach[level][a] + right.reach[level][b]
+            apart, reach = np.sqrt(np.maximum(2 - 2 * product, 0)), left.reach[level][a] + right.reach[level][b]
             near, whole = apart - reach <= limit + margin, apart + reach <= limit - margin
         for tree, nodes, others, held, count in ((left, a[whole], b[whole], right, counts[0]), (right, b[whole], a[whole], left, counts[1])):
             size = held.high[level][others] - held.low[level][others]
             np.add.at(count, tree.low[level][nodes], size)
             np.add.at(count, tree.high[level][nodes], -size)
-        for i, j in zip(a[whole], b[whole]) if not last else ():
-            l, r = np.arange(left.low[level][i], left.high[level][i]), np.arange(right.low[level][j], right.high[level][j])
-            links += [(l, np.full(len(l), r[0])), (np.full(len(r), l[0]), r)]
         if last:
-            links.append((left.low[level][a[whole]], right.low[level][b[whole]]))
+            links.add(left.low[level][a[whole]], right.low[level][b[whole]] + more)
             continue
+        for i, j in zip(a[whole], b[whole]):
+            l, r = np.arange(left.low[level][i], left.high[level][i]), np.arange(right.low[level][j], right.high[level][j]) + more
+            links.add(l, np.full(len(l), r[0]))
+            links.add(np.full(len(r), l[0]), r)
         a, b = a[near & ~whole], b[near & ~whole]
-        (fa, na), (fb, nb) = left.children(level, a), right.children(level, b)
-        total = np.cumsum(na * nb)
-        start = 0
-        while start < len(a):
-            stop = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + STEP, "right")))
-            for low in range(0, int(na[start]), max(1, STEP // int(nb[start]))) if stop == start + 1 else (None,):
-                part = slice(start, stop)
-                first, many = fa[part], na[part]
-                if low is not None:  # one wide pair of nodes: some of its left children at a time
-                    first, many = first + low, np.minimum(many - low, max(1, STEP // int(nb[start])))
-                pairs = many * nb[part]
-                which = np.repeat(np.arange(len(pairs)), pairs)
-                place = np.arange(pairs.sum()) - np.repeat(np.cumsum(pairs) - pairs, pairs)
-                todo.append((level + 1, first[which] + place // nb[part][which], fb[part][which] + place % nb[part][which]))
-            start = stop
-    one, two = (np.concatenate([l[s] for l in links]) if links else np.zeros(0, np.int64) for s in (0, 1))
-    return np.cumsum(counts[0])[:-1], np.cumsum(counts[1])[:-1], one, two
-
-
-def _least(size: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """The smallest point that links connect each point with."""
-    label = np.arange(size)
-    while True:
-        before = label.copy()
-        low = np.minimum(label[one], label[two])
-        np.minimum.at(label, one, low)
-        np.minimum.at(label, two, low)
-        label = label[label]
-        if (label == before).all():
-            return label
+        todo.append(_pairs(*left.children(level, a), *right.children(level, b), step))
+    return np.cumsum(counts[0])[:-1], np.cumsum(counts[1])[:-1], links.least()
 
 
 def vector_groups(vectors: DataFrame, cosine: float = 0.98, max_centres: int = 2048) -> DataFrame:
@@ -142,6 +177,7 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.98, max_centres: int = 2
     limit = float(np.sqrt(2 - 2 * cosine)) + 1e-9
 
     def visit(batches):
+        gaps: dict[str, np.ndarray] = {}
         for batch in batches:
             for kind, g in batch.groupby("kind"):
                 c = centres.get(kind)
@@ -151,9 +187,11 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.98, max_centres: int = 2
                 x = matrix(g["v"])
                 away = (x**2).sum(axis=1)[:, None] + (c**2).sum(axis=1) - 2 * x @ c.T
                 home = away.argmin(axis=1)
-                between = np.sqrt(((c[home][:, None] - c) ** 2).sum(axis=2))
+                if kind not in gaps:
+                    size = (c**2).sum(axis=1)
+                    gaps[kind] = np.sqrt(np.maximum(size[:, None] + size - 2 * c @ c.T, 0))
                 # Of two linked vectors, the one with the higher home visits the other's cell.
-                near = (away - away.min(axis=1)[:, None] <= 2 * limit * between + 1e-9) & (np.arange(len(c)) < home[:, None])
+                near = (away - away.min(axis=1)[:, None] <= 2 * limit * gaps[kind][home] + 1e-7) & (np.arange(len(c)) < home[:, None])
                 who, cell = np.nonzero(near)
                 yield g.assign(cell=home, guest=False)
                 yield g.iloc[who].assign(cell=cell, guest=True)
@@ -178,9 +216,8 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.98, max_centres: int = 2
         if len(sides) < 2 and not same:
             return pd.DataFrame({"row": [], "n": [], "other": []}, dtype="int64")
         trees = [CoverTree(matrix(g["v"])) for g in sides]
-        a, b, one, two = linked(trees[0], trees[-1], cosine)
+        a, b, label = linked(trees[0], trees[-1], cosine)
         ids = np.concatenate([g["row"].to_numpy()[t.order] for g, t in zip(sides, trees)])
-        label = _least(len(ids), one, two if same else two + len(a))
         return pd.DataFrame({"row": ids, "n": a - 1 if same else np.concatenate([a, b]), "other": ids[label]}).query("n > 0")
 
     found = materialized(met.groupBy("kind", "cell", "i", "j").applyInPandas(run, "row long, n long, other long"), "vector-links")
