@@ -35,12 +35,12 @@ def _listed(spans: Column) -> Column:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials, and how many of them look live."""
-    scanned = secrets.scan(read_table(spark, folder, "documents").withColumn("id", F.col("doc_id")), keep=("id",))
-    found = scanned.select("row", "id").join(secrets.by_row(secrets.judge(scanned)), "row", "left")
+    scanned = secrets.scan(read_table(spark, folder, "documents"), keep=("doc_id",))
+    found = scanned.select("row", "doc_id").join(secrets.by_row(secrets.judge(scanned)), "row", "left")
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
     kind = lambda name: F.size(F.filter(spans, lambda s: s["kind"] == name)).cast("long")
     return found.select(
-        F.col("id").alias("doc_id"), kind("assign").alias("n_assign"), kind("access").alias("n_access"), kind("hex").alias("n_hex"),
+        "doc_id", kind("assign").alias("n_assign"), kind("access").alias("n_access"), kind("hex").alias("n_hex"),
         F.sha2(_listed(F.filter(spans, lambda s: s["kind"] != "opaque")), 256).alias("base_sha256"), _listed(spans).alias("spans"),
         F.size(F.filter(spans, lambda s: s["live"])).cast("long").alias("n_live"),
     )

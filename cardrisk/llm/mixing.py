@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.llm.rows import numbered
 from cardrisk.llm.words import WORD
 from cardrisk.sources.sinks import materialized
 
@@ -119,10 +120,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), tot
                     block_words: int = 32, shard_docs: int = 50_000, seed: int = 17) -> DataFrame:
     """The columns of ``docs`` with one row for each text that ``mix`` takes; documents of which it takes nothing have none."""
     names = docs.columns
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"))
-    numbered = materialized(numbered, "mix-documents")
-    sizes = numbered.select("row", "doc.doc_id", "doc.source", F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    rows = numbered(docs)
+    sizes = rows.select("row", "doc.doc_id", "doc.source", F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     taken = mix_sizes(materialized(sizes, "mix-sizes"), weights, total_share, most, block_words, shard_docs, seed).where("taken > 0")
-    texts = numbered.join(taken.select("row", "size", "passes", "cuts"), "row")
+    # Written, so that Spark knows its size and moves the texts only for a large one.
+    texts = rows.join(materialized(taken.select("row", "size", "passes", "cuts"), "mix-taken"), "row")
     texts = texts.withColumn("text", F.explode(taken_texts(F.col("doc.text"), F.col("passes"), F.col("cuts"), F.col("size"))))
     return texts.select(*[F.col("text") if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in names])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.components import components, named
+from cardrisk.llm.rows import numbered
 from cardrisk.llm.words import codes, column, in_batches, prepare, split_words
 from cardrisk.sources.sinks import materialized, passing_tables
 
@@ -69,8 +70,11 @@ def _band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def signatures(docs: DataFrame, words_each: int) -> DataFrame:
-    """Read every text once and write down per row its set size, two sums that name the set, its band keys and its hashes."""
+def signatures(docs: DataFrame, words_each: int, row: str | None = None) -> DataFrame:
+    """Read every text once and write down per row its set size, two sums that name the set, its band keys and its hashes.
+
+    The column ``row`` numbers the rows; without one they are numbered here.
+    """
     prepare(docs.sparkSession)
     schema = "row long, doc_id long, n_shingles long, name long, second long, keys array<long>, hashes binary"
 
@@ -92,8 +96,8 @@ def signatures(docs: DataFrame, words_each: int) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(some), pa.array(keys.ravel())), binary],
                 ["row", "doc_id", "n_shingles", "name", "second", "keys", "hashes"])
 
-    row = F.col("row") if "row" in docs.columns else F.monotonically_increasing_id()
-    texts = docs.select(row.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    number = F.monotonically_increasing_id() if row is None else F.col(row)
+    texts = docs.select(number.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return materialized(texts.mapInArrow(run, schema), "shingle-signatures")
 
 
@@ -198,10 +202,10 @@ def _grouped(signed: DataFrame, percent: int) -> DataFrame:
     return named(signed.select("row", "doc_id", "n_shingles").join(placed, "row", "left").withColumn("group", F.coalesce("group", "row")), "doc_id")
 
 
-def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, row: str | None = None) -> DataFrame:
     """Group documents whose sets of ``words_each``-word shingles share ``percent`` hundredths or more of their union.
 
-    Returns per row ``row``, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable by
+    Returns per row ``row`` (its number in the column named so, or a new one), ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable by
     links) and ``kept`` (true for one row of each group, one with that id).  Rows without words
     link with nothing and are kept.  A row without a ``doc_id`` links like any other but names a
     group only if all its ids are null; repeated rows are copies, of which one is kept.
@@ -213,13 +217,12 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     connect them then meet in blocks.
     """
     with passing_tables(docs.sparkSession):
-        return _grouped(signatures(docs, words_each), percent)
+        return _grouped(signatures(docs, words_each, row), percent)
 
 
 def drop_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates."""
-    names = docs.columns
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"))
-    numbered = materialized(numbered, "numbered-documents")
-    kept = near_duplicates(numbered.select("row", "doc.doc_id", "doc.text"), words_each, percent).where("kept").select("row")
-    return numbered.join(kept, "row", "left_semi").select(*[F.col(f"doc.`{c}`").alias(c) for c in names])
+    rows = numbered(docs)
+    kept = near_duplicates(rows.select("row", "doc.doc_id", "doc.text"), words_each, percent, "row").where("kept").select("row")
+    # Written, so that Spark knows its size: a small list goes to the texts, and only a large one meets them in a shuffle.
+    return rows.join(materialized(kept, "kept-rows"), "row", "left_semi").select("doc.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.llm.rows import numbered
 from cardrisk.sources.sinks import materialized
 
 #: Kind, pattern, the group that holds the credential, and its least length.
@@ -42,15 +43,15 @@ def _hits(text: Column, kind: str, pattern: str, group: int) -> Column:
     return F.when(text.rlike(pattern), F.transform(zipped, hit)).otherwise(none)
 
 
-def scan(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
+def scan(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id", keep: tuple[str, ...] = (), row: str | None = None) -> DataFrame:
     """Read every text once and write down its matches: ``row``, ``owner``, ``repository``, ``hits`` and the ``keep`` columns.
 
-    ``row`` numbers the rows, so repeated rows and repeated ids stay apart.
+    ``row`` numbers the rows, so repeated rows and repeated ids stay apart; the numbers come from the column named so, if any.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     hits = F.concat(*[_hits(whole, kind, pattern, group) for kind, pattern, group, _ in KINDS])
-    row = F.col("row") if "row" in docs.columns else F.monotonically_increasing_id()
-    rows = docs.select(row.alias("row"), F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"), *keep, hits.alias("hits"))
+    number = F.monotonically_increasing_id() if row is None else F.col(row)
+    rows = docs.select(number.alias("row"), F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"), *keep, hits.alias("hits"))
     return materialized(rows, "secret-hits")
 
 
@@ -93,11 +94,12 @@ def by_row(judged: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, max_owners: int = 3) -> DataFrame:
     """``docs`` with every live-looking credential replaced by ``[SECRET]``; copied examples and all other text stay."""
     names = docs.columns
-    rows = materialized(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc")), "redact-rows")
-    judged = judge(scan(rows.select("row", "doc.text", "doc.source", "doc.doc_id")), max_owners).where("live")
+    rows = numbered(docs)
+    judged = judge(scan(rows.select("row", "doc.text", "doc.source", "doc.doc_id"), row="row"), max_owners).where("live")
     ahead = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     apart = judged.withColumn("start", F.greatest("start", F.coalesce(F.max("end").over(ahead), F.lit(0)))).where("start < end")
     cuts = apart.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    cuts = materialized(cuts, "secret-cuts")  # so that Spark knows its size and moves the texts only for a large one
     text = F.col("doc.text")
     begin = F.concat(F.array(F.lit(0).cast("long")), F.col("cuts.end"))
     until = F.concat(F.col("cuts.start"), F.array(F.length(text).cast("long")))

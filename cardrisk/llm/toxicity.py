@@ -121,14 +121,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_grams: i
     return ToxicityModel(grams, model.coefficients.toArray() * ratios, float(model.intercept))
 
 
-def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] | None = None) -> DataFrame:
-    """``docs`` (or its columns ``keep``) with ``score`` (0 to 1, higher: more likely toxic) from the whole text; a null text scores as the empty one."""
+def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] | None = None, out: str = "score") -> DataFrame:
+    """``docs`` (or its columns ``keep``) with ``out`` (0 to 1, higher: more likely toxic) from the whole text; a null text scores as the empty one."""
     prepare(docs.sparkSession)
-    kept = [c for c in keep or docs.columns if c != "score"]
-    schema = docs.select(*[F.col(f"`{c}`") for c in kept]).withColumn("score", F.lit(0.0)).schema
+    kept = [c for c in keep or docs.columns if c != out]
+    schema = docs.select(*[F.col(f"`{c}`") for c in kept]).withColumn(out, F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_batches(batches):
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(model.scores(column(batch, "text")))], [*kept, "score"])
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(model.scores(column(batch, "text")))], [*kept, out])
 
     return docs.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*kept, "text"])]).mapInArrow(run, schema)

@@ -24,7 +24,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the classifier, learnt from the labelled ones, does not call toxic."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("score < 0.5").select(*[F.col(f"`{c}`") for c in docs.columns])
+    name = max(docs.columns, key=len) + "_toxicity"  # no column of the documents is called that
+    return toxicity.score(docs, model, out=name).where(F.col(f"`{name}`") < 0.5).drop(name)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
