@@ -235,25 +235,41 @@ def current_merchant_stats(changelog: DataFrame) -> DataFrame:
     )
 
 
-def window_aggregates(amount: Column, score_units: Column) -> list[Column]:
-    """Aggregates of one merchant window; scores in thousandths.
+#: The exact sums of a merchant window, from which its figures follow; sums of parts of a window can be added.
+WINDOW_SUMS = (
+    ("total_transactions", "long"), ("fraud_count", "long"), ("suspicious_count", "long"), ("amounts", "long"), ("millionths", "decimal(38,0)"),
+    ("plain_amount", "double"), ("largest_amount", "double"), ("scores", "long"), ("thousandths", "decimal(38,0)"),
+)
+
 
-    Amounts are summed exactly in millionths, unless one is too large for that.
+def window_shares(amount: str = "amount", score: str = "fraud_score") -> list[Column]:
+    """What one row adds to each of ``WINDOW_SUMS``.
+
+    Amounts are summed exactly in millionths, and in floating point too for those that are too large for that.
     """
-    amount = F.when(~F.isnan(amount.cast("double")), amount)
-    size = F.abs(amount.cast("double"))
-    millionths = F.sum(F.when(size < LARGE_AMOUNT, units(F.when(size < LARGE_AMOUNT, amount), 6)))
-    exact = ratio_half_up(millionths, F.count(amount) * F.lit(1_000_000), 2)
-    mean = F.when(F.max(size) >= LARGE_AMOUNT, F.avg(amount.cast("double"))).otherwise(exact)
-    total = F.count(F.lit(1))
-    fraud = F.count_if(_is(LABEL_FRAUD))
+    value = F.when(~F.isnan(F.col(amount).cast("double")), F.col(amount))
+    size, points = F.abs(value.cast("double")), units(F.col(score), 3)
+    columns = [
+        F.lit(1), _is(LABEL_FRAUD).cast("int"), _is(LABEL_SUSPICIOUS).cast("int"), value.isNotNull().cast("int"),
+        F.when(size < LARGE_AMOUNT, units(F.when(size < LARGE_AMOUNT, value), 6)), value.cast("double"), size, points.isNotNull().cast("int"), points,
+    ]
+    empty = {"long": F.lit(0), "double": F.lit(0.0), "decimal(38,0)": F.lit(0)}
+    return [F.coalesce(c, empty[kind]).cast(kind).alias(name) for c, (name, kind) in zip(columns, WINDOW_SUMS)]
+
+
+def add_window_sums() -> list[Column]:
+    """Aggregates that add up ``WINDOW_SUMS``."""
+    return [(F.max(name) if name == "largest_amount" else F.sum(name).cast(kind)).alias(name) for name, kind in WINDOW_SUMS]
+
+
+def window_figures() -> list[Column]:
+    """The counts, rate and means of a window from its sums."""
+    total, amounts = F.col("total_transactions"), F.col("amounts")
+    exact = ratio_half_up(F.col("millionths"), amounts * F.lit(1_000_000), 2)
     return [
-        total.alias("total_transactions"),
-        fraud.alias("fraud_count"),
-        F.count_if(_is(LABEL_SUSPICIOUS)).alias("suspicious_count"),
-        ratio_half_up(fraud, total, 4).alias("fraud_rate"),
-        mean.alias("avg_amount"),
-        ratio_half_up(F.sum(score_units), F.count(score_units) * F.lit(1000), 3).alias("avg_fraud_score"),
+        total, F.col("fraud_count"), F.col("suspicious_count"), ratio_half_up(F.col("fraud_count"), total, 4).alias("fraud_rate"),
+        F.when(F.col("largest_amount") >= LARGE_AMOUNT, F.try_divide("plain_amount", amounts.cast("double"))).otherwise(exact).alias("avg_amount"),
+        ratio_half_up(F.col("thousandths"), F.col("scores") * F.lit(1000), 3).alias("avg_fraud_score"),
     ]
 
 
@@ -261,24 +277,11 @@ def merchant_window_stats(rows: DataFrame, time_col: str = "timestamp", size: st
     """Tumbling event-time windows by merchant and category.
 
     ``amount`` may be a decimal or a double (NaN is skipped); ``fraud_score`` is
-    taken at 3 decimals.  The same expression runs on a streaming DataFrame.
+    taken at 3 decimals.
     """
-    score_units = units(F.col("fraud_score"), 3)
-    grouped = rows.where(F.col(time_col).isNotNull()).groupBy(
-        F.window(F.col(time_col), size).alias("w"), "merchant", "merchant_category"
-    )
-    return grouped.agg(*window_aggregates(F.col("amount"), score_units)).select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "merchant",
-        "merchant_category",
-        "total_transactions",
-        "fraud_count",
-        "suspicious_count",
-        "fraud_rate",
-        "avg_amount",
-        "avg_fraud_score",
-    )
+    shares = rows.where(F.col(time_col).isNotNull()).select(F.window(F.col(time_col), size).alias("w"), "merchant", "merchant_category", *window_shares())
+    sums = shares.groupBy("w", "merchant", "merchant_category").agg(*add_window_sums())
+    return sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "merchant", "merchant_category", *window_figures())
 
 
 def label_agreement(store: DataFrame) -> DataFrame:

@@ -32,3 +32,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table was written at ``path`` to its end."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
     return done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(done)
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that jobs add to, also before its first row was written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    there = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
+    return spark.read.schema(schema).parquet(path) if there else spark.createDataFrame([], schema)
