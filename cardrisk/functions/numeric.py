@@ -66,3 +66,22 @@ def ratio_half_up(num: Column, den: Column, digits: int) -> Column:
 def units(c: Column, scale: int) -> Column:
     """An exact decimal value as an integral count of ``10**-scale`` units."""
     return (c.cast("decimal(38,10)") * F.lit(10 ** scale).cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
+#: From here on, amounts are summed in floating point.
+LARGE_AMOUNT = 1e12
+
+
+def total_parts(amount: Column) -> list[Column]:
+    """Aggregates from which ``total_amount`` takes the sum of amounts that are neither null nor NaN."""
+    value = clean_double(amount)
+    return [
+        F.sum(F.when(F.abs(value) < LARGE_AMOUNT, value.try_cast("decimal(28,10)"))).alias("_exact"),
+        F.sum(F.when(F.abs(value) >= LARGE_AMOUNT, value)).alias("_large"),
+    ]
+
+
+def total_amount() -> Column:
+    """The sum of amounts, 0 if none: exact and rounded half-up to 2 decimals, or in floating point with amounts of 10**12 or more."""
+    exact = F.coalesce(F.round("_exact", 2).cast("double"), F.lit(0.0))
+    return F.when(F.col("_large").isNull(), exact).otherwise(exact + F.col("_large"))

@@ -13,13 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.numeric import ratio_half_up, round_binary, units
+from cardrisk.functions.numeric import LARGE_AMOUNT, ratio_half_up, round_binary, units
 from cardrisk.functions.ordered import running_sums
 from cardrisk.operators.scoring import LABEL_FRAUD, LABEL_LEGIT, LABEL_SUSPICIOUS, LABELS, latency_ms
 
-#: From here on, mean amounts are taken in floating point.
-LARGE_AMOUNT = 1e12
-
 
 def _is(label: str) -> Column:
     return F.col("fraud_label") == F.lit(label)

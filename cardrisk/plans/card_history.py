@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.functions.numeric import total_amount, total_parts
 from cardrisk.operators import history
 from cardrisk.plans.scoring_jobs import EVENT_TIME_SQL
 from cardrisk.sources.tables import read_table
@@ -57,19 +58,18 @@ def fraud_bursts(spark: SparkSession, folder: str) -> DataFrame:
     rows = history.card_rows(read_table(spark, folder, "txn_records"))
     fraud = rows.where(F.col("producer_label") == "FRAUD")
     runs = history.with_history(fraud, tail=1, run_gap=BURST_GAP_SECONDS)
-    amount = F.when(~F.isnan("amount"), F.col("amount"))
     return (
         runs.groupBy("card_number", "run_start")
         .agg(
             F.min("event_time").alias("first_event_time"),
             F.max("event_time").alias("last_event_time"),
             F.count(F.lit(1)).alias("burst_size"),
-            F.sum(amount.cast("decimal(38,10)")).alias("_total"),
+            *total_parts(F.col("amount")),
         )
         .where(F.col("burst_size") >= BURST_MIN_SIZE)
         .select(
             "card_number", "first_event_time", "last_event_time", "burst_size",
-            F.coalesce(F.round(F.col("_total"), 2).cast("double"), F.lit(0.0)).alias("total_amount"),
+            total_amount().alias("total_amount"),
         )
     )
 

@@ -3,10 +3,13 @@ import shutil
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cardrisk.operators import reports
+from cardrisk.functions.timeparse import parse_event_time
+from cardrisk.operators import reports, scoring
 from cardrisk.plans import stream_jobs as jobs
+from cardrisk.plans.scoring_jobs import rules_from
 from cardrisk.sources.tables import read_table
 from cardrisk.streaming import live
 from tests.oracle import assert_same
@@ -71,14 +74,47 @@ def test_store_quarantine_and_metrics(spark, sf_dir, tmp_path):
     paths = jobs.live_job(spark, jobs.topic_path(sf_dir), str(tmp_path / "live"))
     store = live.current_store(spark, paths)
     assert store.count() == store.select("transaction_id").distinct().count()
-    quarantined = spark.read.parquet(paths.quarantine).count()
+    quarantined = live.quarantined(spark, paths).count()
     accepted = jobs.stream_dedupe_transactions(spark, sf_dir).count()
     assert quarantined > 0 and store.count() <= accepted
-    metrics = spark.read.parquet(paths.metrics).collect()
-    decoded = live.with_status(read_table(spark, sf_dir, "txn_messages")).where("reason is null").count()
-    assert sum(r.batch_size for r in metrics) == decoded
-    windows = spark.read.parquet(paths.changelog)
-    assert windows.count() > 0
+    metrics = live.batch_metrics(spark, paths).collect()
+    messages = live.with_status(read_table(spark, sf_dir, "txn_messages"))
+    assert sum(r.total for r in metrics) == messages.where("reason is null").count()
+    assert sum(r.batch_size for r in metrics) == messages.count()
+    labelled = scoring.score_transactions(live.decoded_stream(messages.drop("reason", "fields")), rules_from(spark, sf_dir))
+    counts = {r["fraud_label"]: r["count"] for r in labelled.groupBy("fraud_label").count().collect()}
+    assert [sum(r[c] for r in metrics) for c in ("fraud", "suspicious", "legit")] == [counts[c] for c in scoring.LABELS]
+
+
+def test_merchant_windows_of_the_stream_equal_those_of_a_table(spark, sf_dir, split_dir):
+    rows = live.decoded_stream(read_table(spark, sf_dir, "txn_messages")).withColumn("event_time", parse_event_time(F.col("timestamp")))
+    whole = reports.merchant_window_stats(scoring.score_transactions(rows, rules_from(spark, sf_dir)), "event_time")
+    for folder, files in ((sf_dir, None), (split_dir, 1)):
+        found = jobs.stream_merchant_stats(spark, folder, files).drop("updated_at")
+        assert found.columns == whole.columns and found.exceptAll(whole).count() == 0 and whole.exceptAll(found).count() == 0
+
+
+def test_a_failure_between_two_sinks_changes_nothing(spark, split_dir, tmp_path, monkeypatch):
+    source, rules, whole = jobs.topic_path(split_dir), rules_from(spark, split_dir), live.write_batch
+    runs = {name: live.LivePaths(str(tmp_path / name)) for name in ("smooth", "broken")}
+    run = lambda paths: live.start_pipeline(live.message_stream(spark, source, 1), rules, paths, trigger=None).awaitTermination()
+    run(runs["smooth"])
+
+    def broken(batch, number, paths):
+        if number == 2:  # two of the four sinks have this batch when the job stops
+            live._write_batches(paths.store)(live.to_store(batch), number)
+            live._write_batches(paths.changelog)(live.window_increments(batch), number)
+            raise OSError("made up for this test")
+        whole(batch, number, paths)
+
+    monkeypatch.setattr(live, "write_batch", broken)
+    with pytest.raises(StreamingQueryException):
+        run(runs["broken"])
+    monkeypatch.setattr(live, "write_batch", whole)
+    run(runs["broken"])
+    for read in (live.current_store, live.quarantined, live.batch_metrics, live.current_windows):
+        one, two = (read(spark, p).drop("processed_at", "recorded_at", "updated_at", "avg_latency_ms") for p in runs.values())
+        assert one.count() == two.count() > 0 and one.exceptAll(two).count() == 0
 
 
 def test_bursts_and_anomalies_run(spark, sf_dir):
@@ -109,13 +145,28 @@ def test_batches_without_new_rows_are_recorded_and_do_not_stop_the_job(spark, sf
     started = time.time()
     folder = write_topic([bad, good, good], tmp_path / "in")  # undecodable, new and resent messages
     paths = jobs.live_job(spark, jobs.topic_path(folder), str(tmp_path / "live"), 1)
-    sizes = {r["batch_id"]: r["batch_size"] for r in spark.read.parquet(paths.metrics).collect()}
-    assert sizes[0] == 0 and sizes[1] == sizes[2] > 0
-    stored = spark.read.parquet(paths.store)
+    sizes = {r["batch_id"]: (r["batch_size"], r["total"]) for r in live.batch_metrics(spark, paths).collect()}
+    assert sizes[0] == (50, 0) and sizes[1] == sizes[2] and sizes[1][1] > 0
+    stored = live.current_store(spark, paths)
     assert stored.select("batch_id").distinct().collect() == [(1,)]
     assert started - 1 <= stored.select(F.unix_micros("processed_at") / 1e6).first()[0] <= time.time()
 
 
+def test_rejected_messages_alone_give_empty_results(spark, tmp_path):
+    good = made_up_messages(spark, [(0, "a", 1_700_000_000, 10.0), (1, "b", 1_700_000_000, 1.0)])
+    folder = write_topic([good.withColumn("value", F.lit("not a message").cast("binary"))], tmp_path / "in")
+    for job in (jobs.stream_score_and_store, jobs.stream_merchant_stats, jobs.stream_dedupe_transactions, jobs.stream_card_velocity, jobs.stream_fraud_bursts):
+        assert job(spark, folder).count() == 0
+
+
+def test_huge_amounts_pass_every_stream(spark, tmp_path):
+    t = 1_700_000_000
+    folder = write_topic([made_up_messages(spark, [(i, str(i), t + i, 1e30) for i in range(3)] + [(3, "last", t + 9000, 1.0)])], tmp_path / "in")
+    assert [r["total_amount"] for r in jobs.stream_fraud_bursts(spark, folder).collect()] == [pytest.approx(3e30)]
+    assert jobs.stream_score_and_store(spark, folder).count() == 1
+    assert {r["avg_amount"] for r in jobs.stream_merchant_stats(spark, folder).collect()} == {1e30, 1.0}
+
+
 def made_up_messages(spark, rows):
     """Messages of one made-up card: (offset, id, seconds of event time, amount)."""
     table = spark.createDataFrame(rows, "offset long, transaction_id string, s long, amount double")
