@@ -83,19 +83,14 @@ def resample_to_rate(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.resample_to_rate(df, LABEL, ID, df.count(), RESAMPLE_RATE, SEED)
 
 
-def train_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The training split, written once: SMOTE, scaling and both fits reuse it."""
-    split = split_rows(labelled(spark, folder))
-    return materialized(split.where(F.col("split") == "train").drop("split"), "train-split")
-
-
-def test_rows(spark: SparkSession, folder: str) -> DataFrame:
-    split = split_rows(labelled(spark, folder))
-    return split.where(F.col("split") == "test").drop("split")
+def divided(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training and the test rows, from one written table."""
+    split = materialized(split_rows(df), "split-rows")
+    return tuple(split.where(F.col("split") == side).drop("split") for side in ("train", "test"))
 
 
 def smote(spark: SparkSession, folder: str) -> DataFrame:
-    return smote_rows(train_rows(spark, folder), K_NEIGHBOURS, SEED)
+    return smote_rows(divided(labelled(spark, folder))[0], K_NEIGHBOURS, SEED)
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,39 +113,37 @@ def rule_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def prepared(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(scaled oversampled train rows, scaled test rows, unscaled test rows).
 
     The oversampled training set is written once and read by both fits.
     """
-    oversampled = materialized(smote_rows(train_rows(spark, folder), K_NEIGHBOURS, SEED), "oversampled-train")
+    train, test = divided(df)
+    oversampled = materialized(smote_rows(train, K_NEIGHBOURS, SEED), "oversampled-train")
     stats = feat.fit_standardizer(oversampled)
-    raw_test = test_rows(spark, folder)
-    return feat.standardized(oversampled, stats), feat.standardized(raw_test, stats), raw_test
+    return feat.standardized(oversampled, stats), feat.standardized(test, stats), test
 
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
-    train, test, _ = prepared(spark, folder)
+    train, test, _ = prepared(labelled(spark, folder))
     return models.logistic_regression(train, test)
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
-    train, test, _ = prepared(spark, folder)
+    train, test, _ = prepared(labelled(spark, folder))
     return models.random_forest(train, test)
 
 
-def comparison_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    train, test, raw_test = prepared(spark, folder)
+def comparison_metrics(train: DataFrame, test: DataFrame, raw_test: DataFrame) -> DataFrame:
+    """One row of metrics for each model, written once; the arguments are those of ``prepared``."""
     lr = models.model_metrics("logistic_regression", models.logistic_regression(train, test))
     rf = models.model_metrics("random_forest", models.random_forest(train, test))
     rules = models.model_metrics("rule_based", feat.percentile_rules(raw_test), with_auc=False)
-    return lr.unionByName(rf).unionByName(rules)
+    return materialized(lr.unionByName(rf).unionByName(rules), "model-metrics", lasting=True)
 
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    path = work_path(spark, "model-metrics")
-    write_table(comparison_metrics(spark, folder), path)
-    return spark.read.parquet(path)
+    return comparison_metrics(*prepared(labelled(spark, folder)))
 
 
 def compare(metrics: DataFrame) -> DataFrame:
@@ -172,34 +165,36 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return compare(classification_metrics(spark, folder))
 
 
-def model_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The comparison end to end, written as one JSON document; returns its rows."""
-    df = labelled(spark, folder)
+def report_on(df: DataFrame, path: str) -> DataFrame:
+    """Compare all models on a labelled table and write the report to ``path`` as one JSON document; returns its rows."""
     facts = feat.class_balance(df).first()
-    test_size = test_rows(spark, folder).count()
-    metrics = classification_metrics(spark, folder)
-    report = metrics.select(
+    rows = prepared(df)
+    tested = rows[-1].agg(F.count("*").alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives")).first()
+    report = comparison_metrics(*rows).select(
         "model",
         *[round_binary(F.col(c), 6).alias(c) for c in ("precision", "recall", "f1", "roc_auc")],
         F.lit(facts["total_rows"]).cast("bigint").alias("total_transactions"),
         F.lit(facts["fraud_rate_pct"]).cast("double").alias("fraud_rate_pct"),
-        F.lit(test_size).cast("bigint").alias("test_set_size"),
-    )
-    document = report.agg(
-        F.to_json(
-            F.struct(
-                F.first("total_transactions").alias("total_transactions"),
-                F.first("fraud_rate_pct").alias("fraud_rate_pct"),
-                F.first("test_set_size").alias("test_set_size"),
-                F.collect_list(F.struct("model", "precision", "recall", "f1", "roc_auc")).alias("models"),
-            ),
-            {"ignoreNullFields": "false"},
-        ).alias("value")
+        F.lit(tested["rows"]).cast("bigint").alias("test_set_size"),
+        F.lit(tested["positives"]).cast("bigint").alias("test_positives"),
     )
-    document.coalesce(1).write.mode("overwrite").text(work_path(spark, "model-report"))
+    shared = ("total_transactions", "fraud_rate_pct", "test_set_size", "test_positives")
+    listed = F.collect_list(F.struct("model", "precision", "recall", "f1", "roc_auc")).alias("models")
+    document = report.agg(F.to_json(F.struct(*[F.first(c).alias(c) for c in shared], listed), {"ignoreNullFields": "false"}).alias("value"))
+    document.coalesce(1).write.mode("overwrite").text(path)
     return report
 
 
+def model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The comparison end to end on the labelled feature table."""
+    return report_on(labelled(spark, folder), work_path(spark, "model-report")).drop("test_positives")
+
+
+def model_report_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """The same on the case file, which holds enough fraud to judge the learned models' ROC AUC."""
+    return report_on(read_table(spark, folder, "labelled_cases"), work_path(spark, "model-report"))
+
+
 _PCT = "quantile_cont({col}, {q}) FROM labelled_features"
 
 PERCENTILE_RULES_SQL = f"""
