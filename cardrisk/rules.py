@@ -1,35 +1,16 @@
 """Risk rules: tiers of countries and merchant categories, rule weights and label cuts.
 
 Tiers come from a ``risk_lists`` table (name, kind, tier) of any size, which is
-joined to the transactions.  The lists below are the ones to start with.
+joined to the transactions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Risk vocabularies: countries and merchant categories by tier.
-HIGH_RISK_COUNTRIES = ("Nigeria", "Russia", "Unknown", "Belarus")
-MEDIUM_RISK_COUNTRIES = ("China", "Brazil", "Mexico", "Turkey")
-HIGH_RISK_CATEGORIES = ("Crypto", "Wire Transfer", "Gift Cards", "Jewelry")
-MEDIUM_RISK_CATEGORIES = ("Travel", "Electronics")
-
-
-def starting_lists(spark: SparkSession) -> DataFrame:
-    """The lists above as a ``risk_lists`` table."""
-    lists = {
-        ("country", "high"): HIGH_RISK_COUNTRIES,
-        ("country", "medium"): MEDIUM_RISK_COUNTRIES,
-        ("category", "high"): HIGH_RISK_CATEGORIES,
-        ("category", "medium"): MEDIUM_RISK_CATEGORIES,
-    }
-    rows = [(name, kind, tier) for (kind, tier), names in lists.items() for name in names]
-    return spark.createDataFrame(rows, "name string, kind string, tier string")
-
-
 def with_tiers(df: DataFrame, risk_lists: DataFrame, country: str = "country_tier", category: str = "category_tier") -> DataFrame:
     """Add the tier of each row's country and merchant category: 'high', 'medium' or 'low'.
 
