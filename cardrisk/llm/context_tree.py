@@ -23,6 +23,8 @@ BEFORE, END = "\0" * (DEPTH - 1) + " ", "\n"
 RUN_BYTES = 1_000_000
 #: Grams that are weighed at a time; more only where one pair of bytes has more.
 PORTION = 50_000
+#: Code lengths travel in steps of this part of a bit.
+STEPS = 4096
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -48,46 +50,59 @@ def block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma_of(zeros, 0.5) + _log_gamma_of(ones, 0.5) - np.log(np.pi) - _log_gamma_of(zeros + ones, 1.0)
 
 
-def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per gram and bit of its last byte: the bits before it with a leading one, and the bit."""
-    byte, at = (grams & 255)[:, None], np.arange(8)
-    return (1 << at) | (byte >> (8 - at)), byte >> (7 - at) & 1
-
-
 class Trees:
     """Context trees of all bit positions between some depths, deepest first.
 
     A node is a context and the bits of the next byte so far.  Each keeps its own
-    estimate of a one and its share in the mix with the deeper contexts.  ``below`` gives the
-    log weighted probabilities of the level beneath the deepest one, ``top`` those of the last.
+    estimate of a one and its share in the mix with the deeper contexts.  In the order of context and next byte, the
+    grams below a node lie side by side.  ``below`` gives the log weighted probabilities
+    of the nodes beneath the deepest level by name, ``top`` those of the last level.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, depths: range, below: tuple[np.ndarray, np.ndarray] | None = None):
-        (node, bit), self.levels = _bits(grams), []
+        self.levels, deeper = [], None
         for depth in depths:
-            mask = (1 << 8 * depth) - 1
-            keys, number = np.unique((grams >> 8 & mask)[:, None] << 8 | node, return_inverse=True)
-            number, count = number.ravel(), np.repeat(counts, 8)
-            ones = np.bincount(number, weights=count * bit.ravel(), minlength=len(keys))
-            zeros = np.bincount(number, weights=count, minlength=len(keys)) - ones
-            own = weighted = block_probability(zeros, ones)
-            share = np.ones(len(keys))
-            if below is not None:
-                parent = np.searchsorted(keys, (below[0] >> 8 & mask) << 8 | below[0] & 255)
-                weighted = np.logaddexp(own, np.bincount(parent, weights=below[1], minlength=len(keys))) - np.log(2)
-                share = np.exp(own - np.log(2) - weighted)
-            self.levels.append((mask, keys, (ones + 0.5) / (zeros + ones + 1), share))
-            self.top = below = keys, weighted
+            mask = (1 << 8 * depth + 8) - 1
+            keys, parent = np.unique(grams & mask, return_inverse=True)
+            counts = np.bincount(parent, weights=counts, minlength=len(keys))
+            estimate, share = np.empty((len(keys), 8)), np.ones((len(keys), 8))
+            names, nodes = [], []
+            for bit in range(8):
+                new = np.diff(keys >> 8 - bit, prepend=-1) != 0
+                first, node = np.flatnonzero(new), np.cumsum(new) - 1
+                both = np.bincount(node, weights=counts, minlength=len(first))
+                ones = np.bincount(node, weights=counts * (keys >> 7 - bit & 1), minlength=len(first))
+                own = weighted = block_probability(both - ones, ones)
+                name = keys[first] >> 8 << 8 | 1 << bit | (keys[first] & 255) >> 8 - bit
+                children = None
+                if deeper is not None:
+                    children = np.bincount(node[parent[deeper[bit][0]]], weights=deeper[bit][1], minlength=len(first))
+                elif below is not None:
+                    children = below[1][np.searchsorted(below[0], name)]
+                if children is not None:
+                    weighted = np.logaddexp(own, children) - np.log(2)
+                    share[:, bit] = np.exp(own - np.log(2) - weighted)[node]
+                estimate[:, bit] = ((ones + 0.5) / (both + 1))[node]
+                names.append(name)
+                nodes.append((first, weighted))
+            self.levels.append((mask, keys, estimate, share))
+            grams, deeper = keys, nodes
+            self.top = np.concatenate(names), np.concatenate([weighted for _, weighted in nodes])
 
     def mixed(self, grams: np.ndarray, chance: np.ndarray | float = 0.0) -> np.ndarray:
-        """The chance of a one at each bit of the grams, given what deeper trees say."""
-        node, _ = _bits(grams)
+        """The chance of a one at each bit of the grams' last bytes, given what deeper trees say."""
         for mask, keys, estimate, share in self.levels:
-            at = np.searchsorted(keys, (grams >> 8 & mask)[:, None] << 8 | node)
+            at = np.searchsorted(keys, grams & mask)
             chance = share[at] * estimate[at] + (1 - share[at]) * chance
         return chance
 
 
+def code_length(grams: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Bits that the last byte of each gram takes, given the chance of a one at each of its bits."""
+    ones = (grams[:, None] >> np.arange(7, -1, -1) & 1) == 1
+    return -np.log2(np.where(ones, one, 1 - one)).sum(axis=1)
+
+
 class Texts(NamedTuple):
     """Some texts: each byte with the six before it, each word's number, where each text's part of both ends, and the distinct words' names."""
 
@@ -220,15 +235,15 @@ def answers(reports: DataFrame) -> tuple[DataFrame, int, int]:
 
     def price(table: pa.Table) -> pa.Table:
         grams, seen, at, ends = _merged(table, "grams", "seen")
-        bits = np.zeros(len(grams), np.float32)
+        bits = np.zeros(len(grams), np.int64)
         for own in _portions(grams):
-            one, (_, bit) = upper.mixed(grams[own], lower(grams[own], seen[own]).mixed(grams[own])), _bits(grams[own])
-            bits[own] = -np.log2(np.where(bit == 1, one, 1 - one)).sum(axis=1)
+            one = upper.mixed(grams[own], lower(grams[own], seen[own]).mixed(grams[own]))
+            bits[own] = np.rint(code_length(grams[own], one) * STEPS)
         bits = bits[at]
         _, counts, name, name_ends = _merged(table, "names", "counts")
         return pa.table({
             "part": table.column("part"), "share": table.column("share"),
-            "bits": pa.array([bits[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+            "bits": pa.array([pack(bits[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()),
             "counts": pa.array([pack(counts[name[a:b]]) for a, b in zip(name_ends, name_ends[1:])], pa.binary()),
         })
 
@@ -236,7 +251,7 @@ def answers(reports: DataFrame) -> tuple[DataFrame, int, int]:
     return reports.groupBy("share").applyInArrow(price, "part int, share int, bits binary, counts binary"), words, distinct
 
 
-def score(docs: DataFrame, training: Column, group_chars: int = 20_000_000) -> DataFrame:
+def score(docs: DataFrame, training: Column, group_chars: int = 10_000_000) -> DataFrame:
     """The log10 probability of every whole text under a model of the ``training`` rows' texts.
 
     A text is its lower-cased words, each followed by a space, and an end.  Each byte is
@@ -270,7 +285,7 @@ def score(docs: DataFrame, training: Column, group_chars: int = 20_000_000) -> D
         (grams, _), (names, _) = _counted(table)
         given = given.sort_by("share")
         price, count = np.zeros(len(grams)), np.zeros(len(names), np.int64)
-        price[_dealt(grams >> 8, shares)[0]] = np.frombuffer(b"".join(given.column("bits").to_pylist()), np.float32)
+        price[_dealt(grams >> 8, shares)[0]] = np.concatenate([unpack(x) for x in given.column("bits").to_pylist()]) / STEPS
         count[_dealt(names, shares)[0]] = np.concatenate([unpack(x) for x in given.column("counts").to_pylist()])
         base = lambda c: np.log10((c + 0.5) / (all_tokens + 0.5 * (kinds + 1)))
         done = []

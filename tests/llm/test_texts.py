@@ -77,8 +77,47 @@ def test_chances_of_all_next_bytes_sum_to_one(spark):
     none = np.zeros(0, np.int64)
     reports = context_tree.report(0, grams, seen, none, none, 8).to_pandas()
     priced, _, _ = context_tree.answers(spark.createDataFrame(reports, context_tree.REPORT))
-    bits = np.concatenate([np.frombuffer(r["bits"], np.float32) for r in priced.collect()])
-    assert len(bits) == 256 and sum(2.0**-bits) == pytest.approx(1)
+    bits = np.concatenate([context_tree.unpack(r["bits"]) for r in priced.collect()]) / context_tree.STEPS
+    assert len(bits) == 256 and sum(2.0**-bits) == pytest.approx(1, rel=1e-3)
+
+
+def test_likelihoods_equal_context_trees_walked_one_by_one(spark):
+    texts = ["the cat sat on the mat", "The dog sat on the cat", "a cat on a mat", "dogs sat", "é the", ""]
+    depth, zeros_ones = context_tree.DEPTH, Counter()
+
+    def decisions(text):
+        words = text.lower().split()
+        data = (context_tree.BEFORE + "".join(w + " " for w in words) + context_tree.END).encode()
+        for i in range(depth, len(data)):
+            bits = f"{data[i]:08b}"
+            yield from ((data[i - depth : i], bits[:k], int(bits[k])) for k in range(8))
+
+    for text in texts[:3]:
+        for context, before, bit in decisions(text):
+            zeros_ones.update((context[depth - d :], before, bit) for d in range(depth + 1))
+    nodes = {key[:2] for key in zeros_ones}
+
+    def weighted(context, before):  # the log probability of all decisions below a node, and of the node's own estimate
+        a, b = (zeros_ones[context, before, x] for x in (0, 1))
+        own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.log(math.pi) - math.lgamma(a + b + 1)
+        if len(context) == depth:
+            return own, own
+        below = sum(weighted(c, p)[0] for c, p in nodes if p == before and len(c) == len(context) + 1 and c.endswith(context))
+        return np.logaddexp(own, below) - math.log(2), own
+
+    def chance(context, before, bit):
+        mixed = 0.5
+        for d in range(depth, -1, -1):
+            node = context[depth - d :], before
+            a, b = (zeros_ones[*node, x] for x in (0, 1))
+            total, own = weighted(*node) if a + b else (0.0, 0.0)
+            share = 1.0 if d == depth else math.exp(own - math.log(2) - total) if a + b else 0.5
+            mixed = share * ((b if bit else a) + 0.5) / (a + b + 1) + (1 - share) * mixed
+        return mixed
+
+    scored = {r["doc_id"]: r["score"] for r in context_tree.score(documents(spark, texts), F.col("doc_id") < 3).collect()}
+    for i, text in enumerate(texts):
+        assert scored[i] == pytest.approx(sum(math.log10(chance(*d)) for d in decisions(text)), rel=1e-3)
 
 
 def test_likelihood_depends_on_the_order_of_words(spark):
