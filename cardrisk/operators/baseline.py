@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardrisk.operators.history import CARD, SEG, history_order, order_key, segmented
+from cardrisk.operators.history import CARD, KEY_COLUMNS, SEG, history_order, order_key, segmented
 from cardrisk.session import ship_package
 from cardrisk.sources.sinks import materialized
 
@@ -42,22 +42,22 @@ CAP = 5000.0
 ALPHA = 0.2
 
 
-def _first_row(rows: DataFrame) -> DataFrame:
+def _first_row(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """Each card's first history row (one row per card; partial aggregation keeps a hot card cheap)."""
     first = F.min_by(
         F.struct(F.col("country").alias("c"), F.col("amount").alias("a"), F.col("merchant_category").alias("m")),
-        order_key(),
+        order_key(order),
     )
-    return rows.groupBy(CARD).agg(first.alias("_f"), F.min(order_key()).alias("_first_key"))
+    return rows.groupBy(CARD).agg(first.alias("_f"), F.min(order_key(order)).alias("_first_key"))
 
 
-def card_start(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per card with history or a profile.
+def card_start(rows: DataFrame, profiles: DataFrame, order: tuple[str, ...] = KEY_COLUMNS) -> DataFrame:
+    """One row per card with history or a profile; ``order`` names the columns that order a card's rows.
 
     Columns: card_number, home_country, start_avg_amount, usual_categories,
     from_profile, _first_key (null without history).
     """
-    firsts = _first_row(rows)
+    firsts = _first_row(rows, order)
     prof = profiles.select(
         CARD, F.col("home_country").alias("_p_home"), F.col("avg_amount").cast("double").alias("_p_avg"),
         F.col("usual_categories").alias("_p_usual"), F.lit(True).alias("_has"),
@@ -203,18 +203,18 @@ def _resolve(reports: list[dict]) -> dict[int, float]:
 _HELPERS = (SEG, "_pos", "_start", "_is_first")
 
 
-def with_spend_baseline(rows: DataFrame, start: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Add ``avg_before`` and ``avg_after`` to history rows (from ``card_rows``)."""
+def with_spend_baseline(rows: DataFrame, start: DataFrame, partitions: int | None = None, order: tuple[str, ...] = KEY_COLUMNS) -> DataFrame:
+    """Add ``avg_before`` and ``avg_after`` to history rows (from ``card_rows``, or others with their own ``order``)."""
     ship_package(rows.sparkSession)
     info = start.select(CARD, F.nanvl("start_avg_amount", F.lit(0.0)).alias("_start"), "_first_key")
     joined = (
         rows.withColumn("amount", F.col("amount").cast("double"))
         .join(info, CARD, "left")
-        .withColumn("_is_first", order_key().eqNullSafe(F.col("_first_key")))
+        .withColumn("_is_first", order_key(order).eqNullSafe(F.col("_first_key")))
         .drop("_first_key")
     )
     # Sorted within each segment, a monotonically increasing id numbers rows in history order.
-    ordered = segmented(joined, history_order(), partitions).sortWithinPartitions(CARD, *history_order())
+    ordered = segmented(joined, history_order(order), partitions).sortWithinPartitions(CARD, *history_order(order))
     seg = materialized(ordered.withColumn("_pos", F.monotonically_increasing_id()), "spend-segments")
     # Every finite average lies between these: starts, capped amounts and 0 bound each step.
     amount = F.when(~F.isnan("amount") & (F.col("amount") > F.lit(-math.inf)), F.least("amount", F.lit(CAP)))

@@ -33,24 +33,15 @@ TIE = "_tie"
 KEY_COLUMNS = ("event_time", "sequence_index", "transaction_id", "_amt_key", "merchant_category", "merchant", "country", TIE)
 
 
-def history_order() -> list[Column]:
+def history_order(columns: tuple[str, ...] = KEY_COLUMNS) -> list[Column]:
     """The history order; rows tied on it go by amount, category, merchant and country
     (nulls first), then a content hash."""
-    return [
-        F.col("event_time").asc(),
-        F.col("sequence_index").asc(),
-        F.col("transaction_id").asc_nulls_first(),
-        F.col("_amt_key").asc_nulls_first(),
-        F.col("merchant_category").asc_nulls_first(),
-        F.col("merchant").asc_nulls_first(),
-        F.col("country").asc_nulls_first(),
-        F.col(TIE).asc(),
-    ]
+    return [F.col(c).asc_nulls_first() for c in columns]
 
 
-def order_key() -> Column:
+def order_key(columns: tuple[str, ...] = KEY_COLUMNS) -> Column:
     """The history order as one comparable struct (nulls sort first, as in the order)."""
-    return F.struct(*[F.col(c) for c in KEY_COLUMNS])
+    return F.struct(*[F.col(c) for c in columns])
 
 
 def card_rows(records: DataFrame) -> DataFrame:
@@ -187,6 +178,17 @@ def with_history(
     return joined.withColumns(out).drop(*drop)
 
 
+def with_prior_max(rows: DataFrame, value: str, out: str, order: tuple[str, ...] = KEY_COLUMNS, partitions: int | None = None) -> DataFrame:
+    """Add the greatest ``value`` of the card's rows before each row, null for its first."""
+    cols = rows.columns
+    w = Window.partitionBy(CARD, SEG).orderBy(*history_order(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = materialized(segmented(rows, history_order(order), partitions).withColumn("_max", F.max(value).over(w)), "card-maxima")
+    summary = boundary_summary(local, [F.max(value).alias("_segmax")])
+    before = Window.partitionBy(CARD).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(CARD, SEG, F.max("_segmax").over(before).alias("_carried"))
+    return _attach(local, carry).withColumn(out, F.greatest("_max", "_carried")).select(*cols, out)
+
+
 def with_trailing_count(
     rows: DataFrame, seconds: int, out: str = "txns_in_window", partitions: int | None = None
 ) -> DataFrame:

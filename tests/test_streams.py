@@ -1,4 +1,5 @@
 import os
+import random
 import shutil
 import time
 
@@ -7,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cardrisk.functions.timeparse import parse_event_time
-from cardrisk.operators import reports, scoring
+from cardrisk.operators import baseline, reports, scoring
 from cardrisk.plans import stream_jobs as jobs
 from cardrisk.plans.scoring_jobs import rules_from
 from cardrisk.sources.tables import read_table
-from cardrisk.streaming import live
+from cardrisk.streaming import card_state, live
 from tests.oracle import assert_same
 
 
@@ -201,6 +202,24 @@ def test_one_fraud_message_sent_three_times_is_no_burst_and_moves_no_average(spa
     assert scores == {"a": (10.0, 0.0), "b": (10.0, 0.0), "c": (12.0, 0.2), "d": (13.6, 0.2), "e": (14.88, 0.0)}
 
 
+def test_a_busy_card_is_scored_across_batches_as_message_by_message(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(card_state, "SNAPSHOT_BATCHES", 2)
+    rng = random.Random(3)
+    rows = [(i, f"t{i}", 1_700_000_000 + 40 * i + rng.choice([0, 0, 25, -90]), rng.choice([5.0, 12.5, 80.0, 7000.0])) for i in range(240)]
+    rows.append((240, *rows[10][1:]))  # a resent copy in a later batch
+    average, last, expected = min(rows[0][3], 5000.0), None, {}
+    for _, name, s, amount in rows[:-1]:
+        rapid, ratio = last is not None and abs(s - last) < 30, amount / average
+        spend = 0.45 if ratio > 10 else 0.30 if ratio > 5 else 0.15 if ratio > 3 else 0.0
+        expected[name] = average, round(spend + 0.2 * rapid, 3)
+        average, last = baseline.step(average, amount), s if last is None else max(last, s)
+    folder = write_topic([made_up_messages(spark, part) for part in (rows[:100], rows[100:110], rows[110:])], tmp_path / "in")
+    spark.createDataFrame([], "card_number string, home_country string, avg_amount double, usual_categories array<string>").write.parquet(f"{folder}/card_profiles.parquet")
+    found = jobs.stream_anomaly_scores(spark, folder, 1).collect()
+    assert len(found) == len(expected)
+    assert {r["transaction_id"]: (r["avg_before"], r["anomaly_score"]) for r in found} == expected
+
+
 def test_merchant_windows_average_tiny_and_huge_amounts(spark):
     rows = [("a", 0.006), ("a", 0.006), ("a", 0.0), ("b", 1e30), ("b", None), ("c", float("nan")), ("c", 2.5)]
     table = spark.createDataFrame(rows, "merchant string, amount double").withColumns({
