@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 from cardrisk.functions.numeric import ratio_half_up
 from cardrisk.functions.ordered import running_sums
 from cardrisk.functions.timeparse import parse_event_time
-from cardrisk.operators import history, scoring
+from cardrisk.operators import history, messages, scoring
+from cardrisk.operators.drift import field_distances
+from cardrisk.operators.exposure import card_exposure
 from cardrisk.operators.reports import confusion_metrics, roc_auc
 from cardrisk.plans.card_history import BURST_GAP_SECONDS, BURST_MIN_SIZE, CARD_ROWS_SQL, VELOCITY_LIMIT, VELOCITY_SECONDS
+from cardrisk.plans.message_jobs import DECODE_MESSAGES_SQL
 from cardrisk.plans.profile_jobs import scored_against_profiles
 from cardrisk.plans.scoring_jobs import rules_from
 from cardrisk.sources.sinks import materialized
 from cardrisk.sources.tables import read_table
 
 
-def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Merchants by how many of their visitors were defrauded later.
+def visits_before_fraud(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per card and merchant it visited before its first fraud, with that ``first_fraud``.
 
     Rows are reduced to one per card and merchant before anything is joined, so neither a
     merchant that all cards use nor a card with very many rows is heavy.
@@ -34,11 +37,34 @@ def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
         F.min("t").alias("first_visit"), F.min(F.when(F.col("actual_class") == 1, F.col("t"))).alias("fraud"))
     pairs = materialized(pairs, "card-merchants")
     frauds = pairs.groupBy("card_number").agg(F.min("fraud").alias("first_fraud"))
-    visits = pairs.where("merchant is not null").join(frauds, "card_number").where("first_fraud is null or first_visit < first_fraud")
-    counts = visits.groupBy("merchant").agg(F.count("*").alias("cards"), F.count("first_fraud").alias("defrauded_cards"))
+    return pairs.where("merchant is not null").join(frauds, "card_number").where("first_fraud is null or first_visit < first_fraud")
+
+
+def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants by how many of their visitors were defrauded later."""
+    counts = visits_before_fraud(spark, folder).groupBy("merchant").agg(F.count("*").alias("cards"), F.count("first_fraud").alias("defrauded_cards"))
     return counts.withColumn("defrauded_pct", ratio_half_up(F.col("defrauded_cards") * 100, F.col("cards"), 2))
 
 
+def cards_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards by how closely the merchants they share with defrauded cards tie them to these, so that exposed cards can be replaced in time."""
+    visits = visits_before_fraud(spark, folder).select("card_number", "merchant", F.col("first_fraud").isNotNull().alias("defrauded"))
+    return card_exposure(visits)
+
+
+DRIFT_NUMBERS = ("amount", "v1", "v2", "v3", "anomaly_score")
+DRIFT_TEXTS = ("merchant", "merchant_category", "country", "home_country", "producer_label")
+
+
+def input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each field of the live messages has moved from the archive, to know when rules and models need renewing."""
+    status = messages.with_decode_status(read_table(spark, folder, "txn_messages").select("key", "value").dropDuplicates())
+    live = status.where("reason is null").select("fields.*")
+    found = field_distances(read_table(spark, folder, "txn_records").dropDuplicates(), live, DRIFT_NUMBERS, DRIFT_TEXTS)
+    return found.select("field", F.col("old_values").alias("archive_values"), F.col("old_missing").alias("archive_missing"),
+                        F.col("new_values").alias("live_values"), F.col("new_missing").alias("live_missing"), "distance")
+
+
 def burst_response(spark: SparkSession, folder: str) -> DataFrame:
     """For each fraud burst in the store, when the scorer first flagged it and what was spent until then."""
     fraud = read_table(spark, folder, "txn_store").where("producer_label = 'FRAUD' and card_number is not null and timestamp is not null")
@@ -113,6 +139,36 @@ SELECT merchant, count(*)::BIGINT AS cards, count(first_fraud)::BIGINT AS defrau
 FROM v GROUP BY merchant
 """
 
+_DRIFT_VALUES_SQL = " UNION ALL ".join(
+    [f"SELECT '{n}' AS field, CASE WHEN NOT isnan({n}) THEN {n} END AS n, NULL::VARCHAR AS t, live FROM r" for n in DRIFT_NUMBERS]
+    + [f"SELECT '{t}', NULL, {t}, live FROM r" for t in DRIFT_TEXTS]
+)
+_DRIFT_COLUMNS = ", ".join(DRIFT_NUMBERS + DRIFT_TEXTS)
+
+INPUT_DRIFT_SQL = f"""
+WITH r AS (
+  SELECT {_DRIFT_COLUMNS}, false AS live FROM (SELECT DISTINCT * FROM txn_records)
+  UNION ALL
+  SELECT {_DRIFT_COLUMNS}, true FROM (
+    SELECT d.* FROM ({DECODE_MESSAGES_SQL}) d JOIN txn_messages m USING ("partition", "offset")
+    QUALIFY row_number() OVER (PARTITION BY m."key", m.value ORDER BY "partition", "offset") = 1)
+), v AS ({_DRIFT_VALUES_SQL}),
+c AS (SELECT field, n, t, count(*) FILTER (NOT live) AS o, count(*) FILTER (live) AS w FROM v GROUP BY ALL),
+s AS (
+  SELECT field, coalesce(sum(o) FILTER (n IS NOT NULL OR t IS NOT NULL), 0)::BIGINT AS archive_values,
+         coalesce(sum(o) FILTER (n IS NULL AND t IS NULL), 0)::BIGINT AS archive_missing,
+         coalesce(sum(w) FILTER (n IS NOT NULL OR t IS NOT NULL), 0)::BIGINT AS live_values,
+         coalesce(sum(w) FILTER (n IS NULL AND t IS NULL), 0)::BIGINT AS live_missing
+  FROM c GROUP BY field
+), u AS (SELECT field, t, o, w, sum(o) OVER f AS ou, sum(w) OVER f AS wu FROM c WHERE n IS NOT NULL OR t IS NOT NULL WINDOW f AS (PARTITION BY field ORDER BY n)),
+d AS (
+  SELECT field, CASE WHEN any_value(t) IS NULL THEN max(abs(ou / nullif(archive_values, 0) - wu / nullif(live_values, 0)))
+                ELSE sum(abs(o / nullif(archive_values, 0) - w / nullif(live_values, 0))) / 2 END AS distance
+  FROM u JOIN s USING (field) GROUP BY field
+)
+SELECT s.*, distance FROM s LEFT JOIN d USING (field)
+"""
+
 BURST_RESPONSE_SQL = """
 WITH f AS (
   SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER w <= INTERVAL 30 SECOND THEN 0 ELSE 1 END AS starts

@@ -1,13 +1,16 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.functions.selection import nth_smallest
+from cardrisk.operators.exposure import card_exposure
 from cardrisk.plans import investigation_jobs as jobs
 from cardrisk.plans import profile_jobs, scoring_jobs
 from tests.oracle import assert_same
 
 CASES = [
     (jobs.common_purchase_points, jobs.COMMON_PURCHASE_POINTS_SQL), (jobs.burst_response, jobs.BURST_RESPONSE_SQL), (jobs.choose_fraud_cut, jobs.CHOOSE_FRAUD_CUT_SQL),
+    (jobs.input_drift, jobs.INPUT_DRIFT_SQL),
 ]
 
 
@@ -34,3 +37,18 @@ def test_nth_smallest_equals_sorting(spark):
     df, ordered = spark.createDataFrame(values, "x long"), sorted(x for x, in values if x is not None)
     for n in range(1, len(ordered) + 1):
         assert nth_smallest(df, F.col("x"), n, few=1) == (ordered[n - 1], ordered.index(ordered[n - 1]))
+
+
+def test_card_exposure_solves_its_equations(spark):
+    chain = [(f"c{i}", f"m{j}") for i in range(9) for j in (i, i + 1)]  # a long way from the one defrauded card
+    visits = chain + [("x", "m0"), ("y", "m0"), ("y", "m5"), ("far", "island"), ("", "m3"), ("X", "")]
+    bad = {"c0", "X"}
+    found = card_exposure(spark.createDataFrame([(c, m, c in bad) for c, m in visits], "card_number string, merchant string, defrauded boolean")).collect()
+    cards, merchants = sorted({c for c, _ in visits}), sorted({m for _, m in visits})
+    met = np.array([[(c, m) in visits for m in merchants] for c in cards], float)
+    step = met / met.sum(axis=1, keepdims=True) @ (met / met.sum(axis=0)).T
+    risk = dict(zip(cards, np.linalg.solve(np.eye(len(cards)) - step / 2, [0.5 * (c in bad) for c in cards])))
+    assert len(found) == len(cards)
+    for row in found:
+        assert row["defrauded"] == (row["card_number"] in bad) and row["merchants"] == met[cards.index(row["card_number"])].sum()
+        assert row["risk"] == pytest.approx(risk[row["card_number"]], rel=1e-5, abs=0)
