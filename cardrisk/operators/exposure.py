@@ -11,7 +11,7 @@ from cardrisk.sources.sinks import materialized, passing_tables
 ROUNDS = 6
 
 
-def card_exposure(visits: DataFrame, precision: float = 1e-7) -> DataFrame:
+def card_exposure(visits: DataFrame, precision: float = 1e-6) -> DataFrame:
     """One row per card of ``visits`` (distinct card_number and merchant, with the card's ``defrauded``).
 
     A merchant's risk is the mean of its cards' risks; a card's risk is half the mean of its merchants' risks, plus a half
