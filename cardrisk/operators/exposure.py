@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.sources.sinks import materialized, passing_tables
@@ -16,20 +16,28 @@ def card_exposure(visits: DataFrame, precision: float = 1e-6) -> DataFrame:
 
     A merchant's risk is the mean of its cards' risks; a card's risk is half the mean of its merchants' risks, plus a half
     if it was defrauded.  Risks start at that half and only grow, and what is still missing at least halves with each
-    round.  Rounds end when no risk moved by more than ``precision`` of itself in the last ``ROUNDS``, so a long chain of
-    shared merchants is followed to its end.
+    round.  Rounds end when no merchant's risk moved by more than ``precision`` of itself in the last ``ROUNDS``, so a long
+    chain of shared merchants is followed to its end.
+
+    Visits are dealt by card once and kept.  A round then moves one risk per merchant and writes it down, so plans stay
+    short.  Visits stand on the left of outer joins, so that Spark does not broadcast them, however small their files are.
     """
+    own = F.when(F.col("defrauded"), 0.5).otherwise(0.0)
+    of_card = Window.partitionBy("card_number")
     with passing_tables(visits.sparkSession):
-        pairs = materialized(visits, "exposure-visits")
-        own = F.when(F.col("defrauded"), 0.5).otherwise(0.0)
-        risks = pairs.select("card_number", own.alias("risk")).distinct()
-        while True:
-            before = risks.select("card_number", F.col("risk").alias("before"))
-            for _ in range(ROUNDS):
-                merchants = pairs.join(risks.select("card_number", "risk"), "card_number").groupBy("merchant").agg(F.avg("risk").alias("shared"))
-                cards = pairs.join(merchants, "merchant").groupBy("card_number", "defrauded").agg(F.count("*").alias("merchants"), F.avg("shared").alias("shared"))
-                risks = cards.select("card_number", "defrauded", "merchants", (own + F.col("shared") / 2).alias("risk"))
-            risks = materialized(risks, "exposure-risks", lasting=True)
-            moved = risks.join(before, "card_number").where(F.col("risk") - F.col("before") > precision * F.col("risk"))
-            if moved.isEmpty():
-                return risks
+        pairs = materialized(visits, "exposure-visits").repartition("card_number").sortWithinPartitions("card_number").persist()
+        try:
+            pairs.count()
+            shared = materialized(pairs.groupBy("merchant").agg(F.avg(own).alias("shared")), "exposure-risks")
+            moving = True
+            while moving:
+                before = shared.withColumnRenamed("shared", "before")
+                for _ in range(ROUNDS):
+                    risks = pairs.join(shared, "merchant", "left").select("merchant", (own + F.avg("shared").over(of_card) / 2).alias("risk"))
+                    shared = materialized(risks.groupBy("merchant").agg(F.avg("risk").alias("shared")), "exposure-risks")
+                moved = F.col("shared") - F.col("before") > precision * F.col("shared")
+                moving = not shared.join(before, "merchant").where(moved).isEmpty()
+            cards = pairs.join(shared, "merchant", "left").groupBy("card_number", "defrauded").agg(F.count("*").alias("merchants"), F.avg("shared").alias("shared"))
+            return materialized(cards.select("card_number", "defrauded", "merchants", (own + F.col("shared") / 2).alias("risk")), "card-exposure", lasting=True)
+        finally:
+            pairs.unpersist()

@@ -52,3 +52,12 @@ def test_card_exposure_solves_its_equations(spark):
     for row in found:
         assert row["defrauded"] == (row["card_number"] in bad) and row["merchants"] == met[cards.index(row["card_number"])].sum()
         assert row["risk"] == pytest.approx(risk[row["card_number"]], rel=1e-5, abs=0)
+
+
+def test_card_exposure_never_broadcasts_the_visits(spark):
+    visits = spark.range(400_000).selectExpr("concat('card ', id div 2) as card_number", "concat('m', id % 7) as merchant", "id div 2 % 9 = 0 as defrauded")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "6MB")  # their files are much smaller than this, their rows larger
+    try:
+        assert card_exposure(visits).count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
