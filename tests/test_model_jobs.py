@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.operators.features import FEATURES
+from cardrisk.operators.models import random_forest
 from cardrisk.operators.smote import nearest_neighbours
 from cardrisk.plans import model_jobs as jobs
 from cardrisk.sources.tables import read_table
@@ -95,3 +96,13 @@ def test_compare_and_report(spark, sf_dir):
     report = jobs.model_report(spark, sf_dir).collect()
     assert sorted(r.model for r in report) == ["logistic_regression", "random_forest", "rule_based"]
     assert all(r.total_transactions == 600 and r.test_set_size == 120 for r in report)
+
+
+def test_forest_ends_in_pure_leaves(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 6))
+    y = (np.floor(x[:, 0] * 4) + np.floor(x[:, 1] * 4)) % 2 == 0  # a chessboard: only deep trees learn it
+    rows = spark.createDataFrame([(i, a.tolist(), int(b)) for i, (a, b) in enumerate(zip(x, y))], "row_id long, features array<double>, Class int")
+    found = random_forest(rows, rows, trees=12).toPandas()
+    assert len(found) == 3000 and (found["prediction"] == found["Class"]).mean() > 0.97
+    assert set((found["probability"] * 12).round(6) % 1) <= {0.0}  # each tree is sure
