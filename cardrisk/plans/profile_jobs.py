@@ -23,15 +23,23 @@ SHARE_EVERY = 25
 OUT_KEYS = ("transaction_id", "card_number", "event_time", "sequence_index")
 
 
-def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def history_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The card rows of the archive, with only what profiles and scores are made of.
+
+    They are written once: every later step reads these rows instead of dropping repeats from the whole archive again.
+    """
     rows = history.card_rows(read_table(spark, folder, "txn_records"))
-    start = baseline.card_start(rows, read_table(spark, folder, "card_profiles"))
-    return rows, start
+    return materialized(rows.select("card_number", *history.KEY_COLUMNS, "amount", "actual_class"), "history-rows")
+
+
+def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    rows = history_rows(spark, folder)
+    return rows, materialized(baseline.card_start(rows, read_table(spark, folder, "card_profiles")), "card-starts")
 
 
 def attach_profiles(spark: SparkSession, folder: str) -> DataFrame:
     rows, start = _inputs(spark, folder)
-    return rows.drop("home_country").join(start.drop("_first_key"), "card_number").select(
+    return rows.join(start.drop("_first_key"), "card_number").select(
         *OUT_KEYS, "home_country", "start_avg_amount", "usual_categories", "from_profile"
     )
 
@@ -49,7 +57,7 @@ def scored_against_profiles(spark: SparkSession, folder: str) -> DataFrame:
     prof = start.select("card_number", "home_country", "usual_categories").withColumnRenamed(
         "home_country", "_home"
     )
-    out = with_avg.drop("home_country").join(prof.withColumnRenamed("_home", "home_country"), "card_number")
+    out = with_avg.join(prof.withColumnRenamed("_home", "home_country"), "card_number")
     return scoring.card_anomaly(out, read_table(spark, folder, "risk_lists"))
 
 
@@ -122,7 +130,7 @@ def card_profile_state(spark: SparkSession, folder: str, target: str | None = No
     path = target or work_path(spark, "card-profiles")
     profiles = read_table(spark, folder, "card_profiles")
     if table_exists(spark, path):
-        rows = history.card_rows(read_table(spark, folder, "txn_records"))
+        rows = history_rows(spark, folder)
         state = continue_profiles(rows, profiles, spark.read.parquet(path)).drop("new_txns")
     else:
         state = profile_state(*_inputs(spark, folder))

@@ -92,3 +92,8 @@ def test_records_with_swapped_nulls_keep_one_average_each(spark, sf_dir):
     rows = history.card_rows(swapped)
     start = baseline.card_start(rows, read_table(spark, sf_dir, "card_profiles"))
     assert baseline.with_spend_baseline(rows, start).count() == 2
+
+
+def test_scoring_carries_only_columns_that_scores_are_made_of(spark, small_dir):
+    carried = set(jobs.scored_against_profiles(spark, small_dir).columns)
+    assert not carried & {"timestamp", "produced_at", "v1", "v2", "v3", "producer_label", "anomaly_score"}
