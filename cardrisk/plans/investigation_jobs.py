@@ -112,6 +112,8 @@ def backtest_scorers(spark: SparkSession, folder: str) -> DataFrame:
     rows = materialized(rows.where("actual_class in (0, 1)"), "backtest-rows")
     # The profile replaces the sender's home country; the live scorer judges what the sender said.
     sent = history.card_rows(read_table(spark, folder, "txn_records")).where("actual_class in (0, 1)")
+    judged_by = ("amount", "country", "home_country", "merchant_category", "anomaly_score", "actual_class")
+    sent = materialized(sent.select("card_number", "event_time", *judged_by), "backtest-sent")
     counted = history.with_trailing_count(sent, VELOCITY_SECONDS).withColumn("velocity_flag", F.col("txns_in_window") > VELOCITY_LIMIT)
     judged = {
         "live_rules": scoring.score_transactions(sent, rules).select("actual_class", F.col("fraud_score").alias("score"), F.col("fraud_label").alias("label")),
