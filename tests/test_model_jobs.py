@@ -106,3 +106,10 @@ def test_forest_ends_in_pure_leaves(spark):
     found = random_forest(rows, rows, trees=12).toPandas()
     assert len(found) == 3000 and (found["prediction"] == found["Class"]).mean() > 0.97
     assert set((found["probability"] * 12).round(6) % 1) <= {0.0}  # each tree is sure
+
+
+def test_split_rows_are_dealt_evenly_to_tasks(spark):
+    rows = spark.range(4000).coalesce(1).select(F.col("id").alias("row_id"), *[F.rand(1).alias(f) for f in FEATURES], (F.col("id") % 9 == 0).cast("int").alias("Class"))
+    for side in jobs.divided(rows):
+        shares = [r["count"] for r in side.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(shares) >= 4 and max(shares) < 0.4 * sum(shares)
