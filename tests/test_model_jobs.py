@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.operators.features import FEATURES
-from cardrisk.operators.models import random_forest
+from cardrisk.operators.models import model_metrics, random_forest
 from cardrisk.operators.smote import nearest_neighbours
 from cardrisk.plans import model_jobs as jobs
 from cardrisk.sources.tables import read_table
@@ -113,3 +113,16 @@ def test_split_rows_are_dealt_evenly_to_tasks(spark):
     for side in jobs.divided(rows):
         shares = [r["count"] for r in side.groupBy(F.spark_partition_id()).count().collect()]
         assert len(shares) >= 4 and max(shares) < 0.4 * sum(shares)
+
+
+def test_a_model_scores_once_for_all_its_measures(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(batches):
+        for batch in batches:
+            scored.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).selectExpr("id AS row_id", "int(id % 2) AS Class", "id / 100 AS probability", "int(id > 50) AS prediction")
+    assert model_metrics("any", rows.mapInPandas(score, rows.schema)).first()["tp"] == 25
+    assert scored.value == 100
