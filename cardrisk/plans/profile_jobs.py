@@ -78,19 +78,13 @@ def score_with_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_state(rows: DataFrame, start: DataFrame) -> DataFrame:
     """Each card's profile after its whole history (one row per card)."""
-    hist = history.with_history(rows, tail=5).drop(history.SEG)
-    with_avg = baseline.with_spend_baseline(hist, start)
-    last = with_avg.groupBy("card_number").agg(
-        F.max_by(F.struct("avg_after", "recent_amounts", "event_time"), history.order_key()).alias("_l"),
-        F.count(F.lit(1)).alias("txn_count"),
-    )
-    return start.join(last, "card_number", "left").select(
+    return start.join(baseline.spend_ends(rows, start), "card_number", "left").select(
         "card_number", "home_country",
-        F.coalesce(F.col("_l.avg_after"), F.col("start_avg_amount")).alias("avg_amount"),
+        F.coalesce("avg_after", "start_avg_amount").alias("avg_amount"),
         "usual_categories",
         F.coalesce(F.col("txn_count"), F.lit(0)).cast("bigint").alias("txn_count"),
-        F.col("_l.event_time").alias("last_event_time"),
-        F.coalesce(F.col("_l.recent_amounts"), F.array().cast("array<double>")).alias("recent_amounts"),
+        F.col("event_time").alias("last_event_time"),
+        F.coalesce("recent_amounts", F.array().cast("array<double>")).alias("recent_amounts"),
     )
 
 

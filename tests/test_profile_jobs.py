@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators import baseline, history
 from cardrisk.plans import profile_jobs as jobs
+from cardrisk.sources.sinks import materialized
 from cardrisk.sources.tables import read_table
 from tests.oracle import assert_same
 
@@ -97,3 +98,46 @@ def test_records_with_swapped_nulls_keep_one_average_each(spark, sf_dir):
 def test_scoring_carries_only_columns_that_scores_are_made_of(spark, small_dir):
     carried = set(jobs.scored_against_profiles(spark, small_dir).columns)
     assert not carried & {"timestamp", "produced_at", "v1", "v2", "v3", "producer_label", "anomaly_score"}
+
+
+def card_rows_of(spark, cards: int, each: int):
+    """Made-up history rows: ``each`` per card, a minute apart."""
+    rows = spark.range(cards * each).select(
+        F.format_string("card-%04d", (F.col("id") / each).cast("int")).alias("card_number"), F.timestamp_seconds(F.col("id") * 60).alias("event_time"),
+        F.col("id").alias("sequence_index"), F.col("id").cast("string").alias("transaction_id"), (F.col("id") * 37 % 1009 / 7).alias("amount"),
+        *[F.lit("x").alias(c) for c in ("merchant_category", "merchant", "country")], F.lit("0").alias("actual_class"))
+    return rows.withColumns({"_amt_key": F.col("amount"), history.TIE: F.col("sequence_index")})
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The number of rows of each table that histories and averages are written to."""
+    sizes = []
+
+    def write(df, name, lasting=False):
+        table = materialized(df, name, lasting)
+        sizes.append(table.count())
+        return table
+
+    for module in (history, baseline, jobs):
+        monkeypatch.setattr(module, "materialized", write)
+    return sizes
+
+
+def test_profile_states_write_one_row_per_card(spark, written):
+    rows = card_rows_of(spark, 300, 20)
+    profiles = spark.createDataFrame([], "card_number string, home_country string, avg_amount double, usual_categories array<string>")
+    assert jobs.profile_state(rows, baseline.card_start(rows, profiles)).agg(F.sum("txn_count")).first()[0] == 6000
+    assert sum(written) <= 300 + 8 * 20  # cards, and the rows of one more card per segment
+
+
+def test_one_card_over_many_segments_ends_like_a_walk(spark):
+    rows = card_rows_of(spark, 2, 1500)
+    start = spark.createDataFrame([("card-0000", 80.0), ("card-0001", 4000.0)], "card_number string, start_avg_amount double")
+    start = start.join(rows.groupBy("card_number").agg(F.min(history.order_key()).alias("_first_key")), "card_number")
+    got = {r.card_number: r for r in baseline.spend_ends(rows, start, partitions=16).collect()}
+    for card, average in (("card-0000", 80.0), ("card-0001", 4000.0)):
+        amounts = [r.amount for r in rows.where(F.col("card_number") == card).orderBy("sequence_index").collect()]
+        for amount in amounts:
+            average = baseline.step(average, amount)
+        assert (got[card].avg_after, got[card].recent_amounts, got[card].txn_count) == (average, amounts[-5:], 1500)
