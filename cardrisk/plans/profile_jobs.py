@@ -52,12 +52,8 @@ def spend_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def scored_against_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with their profile, spend baseline, activity and anomaly score."""
     rows, start = _inputs(spark, folder)
-    active = history.with_history(rows, tail=1, rapid_seconds=RAPID_SECONDS).drop(history.SEG)
-    with_avg = baseline.with_spend_baseline(active, start)
-    prof = start.select("card_number", "home_country", "usual_categories").withColumnRenamed(
-        "home_country", "_home"
-    )
-    out = with_avg.join(prof.withColumnRenamed("_home", "home_country"), "card_number")
+    out = baseline.with_spend_baseline(rows, start, time="event_time", facts=("home_country", "usual_categories"))
+    out = out.withColumn("rapid", F.coalesce(F.col("seconds_since_last") < F.lit(float(RAPID_SECONDS)), F.lit(False)))
     return scoring.card_anomaly(out, read_table(spark, folder, "risk_lists"))
 
 

@@ -141,3 +141,8 @@ def test_one_card_over_many_segments_ends_like_a_walk(spark):
         for amount in amounts:
             average = baseline.step(average, amount)
         assert (got[card].avg_after, got[card].recent_amounts, got[card].txn_count) == (average, amounts[-5:], 1500)
+
+
+def test_scores_write_each_history_row_once_more(spark, small_dir, written):
+    scored = jobs.score_with_profiles(spark, small_dir).count()
+    assert written.count(scored) == 2  # the distinct rows, and those with their averages
