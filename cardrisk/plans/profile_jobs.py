@@ -92,10 +92,11 @@ def continue_profiles(rows: DataFrame, profiles: DataFrame, stored: DataFrame) -
     """
     since = stored.select("card_number", F.col("last_event_time").alias("_since"))
     fresh = rows.join(since, "card_number", "left").where(F.col("_since").isNull() | (F.col("event_time") > F.col("_since"))).drop("_since")
+    fresh = materialized(fresh, "fresh-rows")  # few of all rows, and read twice
     known = ("card_number", "home_country", "avg_amount", "usual_categories")
     unstored = profiles.join(stored.select("card_number"), "card_number", "left_anti")
     start = baseline.card_start(fresh, stored.select(*known).unionByName(unstored.select(*known).withColumn("avg_amount", F.col("avg_amount").cast("double"))))
-    moved = profile_state(fresh, start)
+    moved = profile_state(fresh, materialized(start, "card-starts"))
     before = stored.select("card_number", F.col("txn_count").alias("_count"), F.col("last_event_time").alias("_last"), F.col("recent_amounts").alias("_recent"))
     recent = F.concat(F.coalesce("_recent", F.array().cast("array<double>")), "recent_amounts")
     return moved.join(before, "card_number", "left").select(

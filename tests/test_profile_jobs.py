@@ -146,3 +146,14 @@ def test_one_card_over_many_segments_ends_like_a_walk(spark):
 def test_scores_write_each_history_row_once_more(spark, small_dir, written):
     scored = jobs.score_with_profiles(spark, small_dir).count()
     assert written.count(scored) == 2  # the distinct rows, and those with their averages
+
+
+def test_only_fresh_rows_continue_a_profile(spark, written):
+    rows = card_rows_of(spark, 50, 20)
+    profiles = spark.createDataFrame([], "card_number string, home_country string, avg_amount double, usual_categories array<string>")
+    earlier = rows.where("sequence_index % 20 < 19")
+    stored = jobs.profile_state(earlier, baseline.card_start(earlier, profiles)).localCheckpoint()
+    written.clear()
+    moved = jobs.continue_profiles(rows, profiles, stored)
+    assert jobs.differing_profiles(moved, jobs.profile_state(rows, baseline.card_start(rows, profiles))).count() == 0
+    assert written[0] == 50 and moved.agg(F.sum("new_txns")).first()[0] == 50
