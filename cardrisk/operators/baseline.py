@@ -170,7 +170,7 @@ _END_KINDS = (pa.int32(), pa.string(), pa.int64(), pa.bool_(), pa.float64(), pa.
 
 
 def _walk_to_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Like ``_walk``, with only the last state of each card."""
+    """Like ``_walk``, with only the last state of each card.  Before a card's first row stands one that only holds its start."""
     names, out, state, is_open, done = [f.split()[0] for f in _END.split(", ")], [], None, False, 0
 
     def rows() -> pa.RecordBatch:
@@ -184,8 +184,10 @@ def _walk_to_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     out.append(tuple(state))
                 is_open = state is None and not is_first
                 own = _own_start(start)
-                state = [seg, card, 0, False, None, None, own, [], 0, min(own, 0.0) if own > -math.inf else 0.0, max(own, CAP)]
-            if is_open:
+                state = [seg, card, done, False, None, None, own, [], 0, min(own, 0.0) if own > -math.inf else 0.0, max(own, CAP)]
+            if is_first:
+                pass
+            elif is_open:
                 out.append((seg, card, done, True, amount, now, None, None, None, None, None))
             else:
                 low = amount if amount is not None and -math.inf < amount < state[9] else state[9]
@@ -303,11 +305,16 @@ def with_spend_baseline(
 def spend_ends(rows: DataFrame, start: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each card's state after its last history row: ``avg_after``, ``event_time``, ``txn_count`` and its last five amounts.
 
-    Only one row per card leaves a segment, so no row's own values are written.
+    Only one row per card leaves a segment, so no row's own values are written.  Each card's start is sorted in before
+    its first row, so history rows move once, by their order, and are not joined.
     """
-    narrow = rows.select(CARD, *KEY_COLUMNS, "amount")
-    seg = materialized(_in_segments(narrow, start, partitions, KEY_COLUMNS, "event_time").select(
-        SEG, CARD, "_is_first", "_start", "amount", "_time").mapInArrow(_walk_to_ends, _END), "spend-ends")
+    ship_package(rows.sparkSession)
+    narrow = rows.select(CARD, *KEY_COLUMNS, F.lit(None).cast("double").alias("_start"), F.lit(False).alias("_is_first"))
+    begin = start.where(F.col("_first_key").isNotNull()).select(
+        CARD, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in KEY_COLUMNS], F.nanvl("start_avg_amount", F.lit(0.0)).alias("_start"), F.lit(True).alias("_is_first"))
+    ordered = segmented(narrow.unionByName(begin), history_order(), partitions).sortWithinPartitions(CARD, *history_order())
+    seg = materialized(ordered.select(
+        SEG, CARD, "_is_first", "_start", F.col("_amt_key").alias("amount"), F.unix_micros("event_time").alias("_time")).mapInArrow(_walk_to_ends, _END), "spend-ends")
     amount = F.when(~F.isnan("amount") & (F.col("amount") > F.lit(-math.inf)), F.least("amount", F.lit(CAP)))
     b = seg.agg(F.min(F.least("low", amount, F.lit(0.0))).alias("low"), F.max("high").alias("high")).first()
     crossing = [(r["seg"], r["card"], r["time"], r["end"], r["recent"], r["n"]) for r in _open_segments(seg, b["low"], b["high"])]

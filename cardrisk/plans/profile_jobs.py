@@ -20,6 +20,7 @@ from cardrisk.sources.sinks import materialized, write_table
 from cardrisk.sources.tables import read_table, table_exists
 
 SHARE_EVERY = 25
+CARD_GROUPS = 1 << 16
 OUT_KEYS = ("transaction_id", "card_number", "event_time", "sequence_index")
 
 
@@ -84,6 +85,20 @@ def profile_state(rows: DataFrame, start: DataFrame) -> DataFrame:
     )
 
 
+def _maybe_fresh(rows: DataFrame, since: DataFrame) -> DataFrame:
+    """The rows without most of those that are not later than their card's ``_since``.
+
+    Cards fall into ``CARD_GROUPS`` groups, and a group's rows up to the earliest ``_since`` of its cards with new rows
+    are passed over where they lie, so that old history is not moved to be compared card by card.
+    """
+    group = F.pmod(F.xxhash64("card_number"), F.lit(CARD_GROUPS)).alias("_group")
+    latest = rows.groupBy("card_number").agg(F.max("event_time").alias("_latest")).join(since, "card_number", "left")
+    moved = latest.where(F.col("_since").isNull() | (F.col("_latest") > F.col("_since")))
+    bounds = moved.groupBy(group).agg(F.when(F.count("_since") == F.count("*"), F.min("_since")).alias("_bound"))
+    near = rows.withColumn("_group", group).join(F.broadcast(bounds), "_group")  # a row per group at most
+    return near.where(F.col("_bound").isNull() | (F.col("event_time") > F.col("_bound"))).select(*rows.columns)
+
+
 def continue_profiles(rows: DataFrame, profiles: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored profile states brought up to date with each card's rows later than its ``last_event_time``.
 
@@ -91,7 +106,7 @@ def continue_profiles(rows: DataFrame, profiles: DataFrame, stored: DataFrame) -
     first row, so the result equals ``profile_state`` over all rows when none came late.
     """
     since = stored.select("card_number", F.col("last_event_time").alias("_since"))
-    fresh = rows.join(since, "card_number", "left").where(F.col("_since").isNull() | (F.col("event_time") > F.col("_since"))).drop("_since")
+    fresh = _maybe_fresh(rows, since).join(since, "card_number", "left").where(F.col("_since").isNull() | (F.col("event_time") > F.col("_since"))).drop("_since")
     fresh = materialized(fresh, "fresh-rows")  # few of all rows, and read twice
     known = ("card_number", "home_country", "avg_amount", "usual_categories")
     unstored = profiles.join(stored.select("card_number"), "card_number", "left_anti")

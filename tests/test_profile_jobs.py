@@ -157,3 +157,19 @@ def test_only_fresh_rows_continue_a_profile(spark, written):
     moved = jobs.continue_profiles(rows, profiles, stored)
     assert jobs.differing_profiles(moved, jobs.profile_state(rows, baseline.card_start(rows, profiles))).count() == 0
     assert written[0] == 50 and moved.agg(F.sum("new_txns")).first()[0] == 50
+
+
+def test_histories_are_not_joined_to_find_their_ends(spark, monkeypatch):
+    rows = card_rows_of(spark, 5, 20).localCheckpoint()
+    profiles = spark.createDataFrame([("card-0001", "GB", 70.0, ["Food"])], "card_number string, home_country string, avg_amount double, usual_categories array<string>")
+    start, plans = baseline.card_start(rows, profiles).localCheckpoint(), []
+    monkeypatch.setattr(baseline, "materialized", lambda df, name: plans.append(df._jdf.queryExecution().analyzed().toString()) or materialized(df, name))
+    assert baseline.spend_ends(rows, start).agg(F.sum("txn_count")).first()[0] == 100
+    assert plans and not any("Join" in plan for plan in plans)
+
+
+def test_old_history_is_passed_over_before_cards_are_compared(spark):
+    rows = card_rows_of(spark, 50, 20)
+    since = rows.where("sequence_index % 20 < 19 and card_number <> 'card-0007'").groupBy("card_number").agg(F.max("event_time").alias("_since"))
+    near = jobs._maybe_fresh(rows, since)
+    assert near.columns == rows.columns and near.count() == 49 + 20  # the last row of each known card, and all of the new one
