@@ -5,11 +5,13 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardrisk.llm import context_tree, lengths, mixing, packing, secrets, toxicity
+from cardrisk.llm.words import in_batches
 
 SCHEMA = "doc_id long, text string, source string, lang string"
 # Invented credentials.
@@ -128,6 +130,19 @@ def test_likelihood_depends_on_the_order_of_words(spark):
     assert scored[22]["base_score"] == pytest.approx(scored[23]["base_score"])
 
 
+def test_counts_and_texts_are_stored_compressed():
+    numbers = np.arange(10_000) * 3
+    assert (context_tree.unpack(context_tree.pack(numbers)) == numbers).all() and len(context_tree.unpack(context_tree.pack(numbers[:0]))) == 0
+    assert len(context_tree.pack(numbers)) < numbers.nbytes / 2
+    table = pa.table({"doc_id": [1, None], "text": ["the cat " * 1000, ""], "trained": [True, False]})
+    assert context_tree.unpack_rows(context_tree.pack_rows(table)).equals(table) and len(context_tree.pack_rows(table)) < 4000
+
+
+def test_tasks_take_batches_in_small_parts():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(n))}) for n in (7, 0, 3)]
+    assert [b.column("n").to_pylist() for b in in_batches(iter(batches), 3)] == [[0, 1, 2], [3, 4, 5], [6], [0, 1, 2]]
+
+
 def test_mix_meets_its_targets(spark):
     rng = np.random.default_rng(6)
     texts = [" ".join(["w"] * int(n)) for n in rng.integers(0, 300, 600)] + [None]
