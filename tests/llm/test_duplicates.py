@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cardrisk.llm import near_duplicates, repeats
+from cardrisk.llm import mixing, near_duplicates, repeats
+from cardrisk.llm.rows import flagged
 
 SCHEMA = "doc_id long, text string, source string, row string"  # `row` clashes with a name used inside
 
@@ -53,6 +54,28 @@ def test_one_of_each_group_stays_with_all_columns(spark):
     assert near_duplicates.drop_near_duplicates(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("job", [near_duplicates.drop_near_duplicates, mixing.mixed_documents])
+def test_texts_are_not_shuffled(spark, tmp_path, job):
+    texts = [" ".join(f"w{n}x{i % 40}" for i in range(60)) for n in range(2000)]
+    spark.createDataFrame([(i, t, "ab"[i % 2], "x") for i, t in enumerate(texts)], SCHEMA).repartition(3).write.parquet(f"{tmp_path}/docs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # 2000 documents are then many
+    try:
+        result = job(spark.read.parquet(f"{tmp_path}/docs"))
+        plan = result._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan and result.count() >= 2000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_flags_reach_their_rows(spark):
+    numbers = [0, 1, 7, 8, 32767, 32768, 32769, 65536, (1 << 40) - 1, 1 << 40, (5 << 40) + 12345]
+    rows = spark.createDataFrame([(n, str(n)) for n in numbers], "row long, text string")
+    flags = spark.createDataFrame([(n, k % 2 == 0, k % 3 == 0) for k, n in enumerate(numbers[:-1])], "row long, even boolean, third boolean")
+    found = flagged(rows, flags, ["even", "third"]).orderBy("row").collect()
+    assert found == [(n, str(n), k % 2 == 0 and n != numbers[-1], k % 3 == 0) for k, n in enumerate(numbers)]
+
+
 def without_repeats(texts, size):
     texts = [(t or "").encode() for t in texts]
     seen = Counter(t[p : p + size] for t in texts for p in range(len(t) - size + 1))
