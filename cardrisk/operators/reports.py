@@ -263,9 +263,12 @@ def window_figures() -> list[Column]:
     """The counts, rate and means of a window from its sums."""
     total, amounts = F.col("total_transactions"), F.col("amounts")
     exact = ratio_half_up(F.col("millionths"), amounts * F.lit(1_000_000), 2)
+    # A sum of very large amounts is rounded, but their mean is never beyond the largest of them.
+    rough, largest = F.try_divide("plain_amount", amounts.cast("double")), F.col("largest_amount")
+    rough = F.when(F.abs(rough) > largest, F.signum(rough) * largest).otherwise(rough)
     return [
         total, F.col("fraud_count"), F.col("suspicious_count"), ratio_half_up(F.col("fraud_count"), total, 4).alias("fraud_rate"),
-        F.when(F.col("largest_amount") >= LARGE_AMOUNT, F.try_divide("plain_amount", amounts.cast("double"))).otherwise(exact).alias("avg_amount"),
+        F.when(largest >= LARGE_AMOUNT, rough).otherwise(exact).alias("avg_amount"),
         ratio_half_up(F.col("thousandths"), F.col("scores") * F.lit(1000), 3).alias("avg_fraud_score"),
     ]
 
