card_velocity: drop repeats and count trailing transactions in one shuffle

Symptom: card_velocity moved every archive row through three shuffles, two of them with an extra expiry row per transaction and all columns.
Evidence: On a 50 MB archive (695,705 rows) it wrote 379 MB and read 696 MB of shuffle data, and read 4.8 million rows.
Fix: A card's history is cut into time slices that also hold the ten minutes before them, so each slice is counted by itself. Equal records share a slice, so one shuffle and one sort serve to drop repeats and to count.
Effect: at 1 GB of input CPU 686 -> 292 s, shuffle 3.85 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.51 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 2613 -> 1054 s, shuffle 23.23 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.09 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 369 -> 109 MB; with hot keys, at 1 GB of input CPU 629 -> 325 s, shuffle 3.83 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.51 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -30,6 +30,9 @@ from cardrisk.sources.sinks import materialized
 CARD = "card_number"
 SEG = "_seg"
 TIE = "_tie"
+SLICE = "_slice"
+#: A time slice is so many trailing windows long; a row in the last of them is counted in two slices.
+SLICE_WINDOWS = 12
 KEY_COLUMNS = ("event_time", "sequence_index", "transaction_id", "_amt_key", "merchant_category", "merchant", "country", TIE)
 
 
@@ -44,16 +47,26 @@ def order_key(columns: tuple[str, ...] = KEY_COLUMNS) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
-def card_rows(records: DataFrame) -> DataFrame:
-    """Distinct records with a card and a parseable event time."""
-    unique = records.dropDuplicates()
-    cols = unique.columns
+def _timed(records: DataFrame) -> DataFrame:
+    return records.withColumn("event_time", parse_event_time(F.col("timestamp"))).where(F.col(CARD).isNotNull() & F.col("event_time").isNotNull())
+
+
+def card_rows(records: DataFrame, trailing: int | None = None) -> DataFrame:
+    """Distinct records with a card and a parseable event time.
+
+    With ``trailing``, they come in the time slices that ``with_trailing_count`` needs for so many
+    seconds.  Equal records share their card and slice, so one shuffle and one sort serve both steps.
+    """
+    cols = records.columns
+    if trailing is None:
+        unique = _timed(records.dropDuplicates())
+    else:
+        # Repeats are found by sorting, as the count needs this order anyway.
+        copies = Window.partitionBy(CARD, SLICE, "event_time", *[c for c in cols if c != CARD]).orderBy("event_time")
+        sliced = _in_slices(_timed(records), trailing).repartition(CARD, SLICE)
+        unique = sliced.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
     missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in cols])  # a hash passes over nulls
-    return (
-        unique.withColumn("event_time", parse_event_time(F.col("timestamp")))
-        .where(F.col(CARD).isNotNull() & F.col("event_time").isNotNull())
-        .withColumns({"_amt_key": F.col("amount").cast("double"), TIE: F.xxhash64(*[F.col(c) for c in cols], missing)})
-    )
+    return unique.withColumns({"_amt_key": F.col("amount").cast("double"), TIE: F.xxhash64(*[F.col(c) for c in cols], missing)})
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -189,35 +202,22 @@ def with_prior_max(rows: DataFrame, value: str, out: str, order: tuple[str, ...]
     return _attach(local, carry).withColumn(out, F.greatest("_max", "_carried")).select(*cols, out)
 
 
-def with_trailing_count(
-    rows: DataFrame, seconds: int, out: str = "txns_in_window", partitions: int | None = None
-) -> DataFrame:
+def _in_slices(rows: DataFrame, seconds: int) -> DataFrame:
+    """Tag rows with the start of their time slice; a row less than ``seconds`` before the next slice stands in that one too."""
+    length = F.lit(SLICE_WINDOWS * seconds * 1_000_000)
+    start = lambda at: at - F.pmod(at, length)
+    now = F.unix_micros("event_time")
+    return rows.withColumn(SLICE, F.explode(F.array_distinct(F.array(start(now), start(now + F.lit(seconds * 1_000_000))))))
+
+
+def with_trailing_count(rows: DataFrame, seconds: int, out: str = "txns_in_window") -> DataFrame:
     """Count the card's rows with event time in ``[t - seconds, t]`` for each row.
 
-    Each row enters the count at its event time and leaves it by an expiry
-    marker at ``t + seconds`` that sorts after rows of the same instant, so
-    the count is one running sum of +1/-1 in ``(time, kind)`` order.  Rows of
-    one ``(card, instant)`` share a range key and so a segment, which lets a
-    RANGE frame include all of them.
+    A card's history is cut into time slices, each with the rows of the last ``seconds`` before it, so
+    every slice is counted by itself and a hot card is spread over many tasks.  The count is the rows up
+    to ``t`` less those up to ``t - seconds``, as both only grow in time order, however dense the rows are.
     """
-    cols = rows.columns
-    real = rows.withColumns({"_t": F.col("event_time"), "_kind": F.lit(0), "_w": F.lit(1), "_real": F.lit(True)})
-    expiry = rows.select(
-        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) if c != CARD else F.col(CARD) for c in cols],
-        (F.col("event_time") + F.make_dt_interval(secs=F.lit(seconds))).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(-1).alias("_w"),
-        F.lit(False).alias("_real"),
-    )
-    order = [F.col("_t").asc(), F.col("_kind").asc()]
-    seg = segmented(real.unionByName(expiry), order, partitions)
-    w = Window.partitionBy(CARD, SEG).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    local = materialized(seg.withColumn("_run", F.sum("_w").over(w)), "card-trailing")
-    summary = boundary_summary(local, [F.sum("_w").alias("_segsum")])
-    before = Window.partitionBy(CARD).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(CARD, SEG, F.coalesce(F.sum("_segsum").over(before), F.lit(0)).alias("_offset"))
-    return (
-        _attach(local.where(F.col("_real")), carry)
-        .withColumn(out, (F.col("_run") + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint"))
-        .select(*cols, out)
-    )
+    sliced = rows if SLICE in rows.columns else _in_slices(rows, seconds)
+    rows_until = lambda end: F.expr(f"count(*) over (partition by {CARD}, {SLICE} order by event_time range between unbounded preceding and {end})")
+    count = rows_until("current row") - rows_until(f"interval '{seconds}.000001' second preceding")
+    return sliced.withColumn(out, count).where(F.col(SLICE) <= F.unix_micros("event_time")).drop(SLICE)

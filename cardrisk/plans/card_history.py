@@ -40,7 +40,7 @@ def recent_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    rows = history.card_rows(read_table(spark, folder, "txn_records"))
+    rows = history.card_rows(read_table(spark, folder, "txn_records"), trailing=VELOCITY_SECONDS)
     out = history.with_trailing_count(rows, VELOCITY_SECONDS, out="txns_10m")
     return out.select(
         "transaction_id", "card_number", "event_time", "txns_10m",
