@@ -35,6 +35,24 @@ def test_spend_baseline_over_many_segments(spark, sf_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_velocity_score_moves_rows_once(spark, sf_dir):
+    plan = jobs.velocity_weighted_score(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(card_number") == 1 and "txn_records" in plan
+
+
+def test_velocity_score_of_odd_rows(spark, tmp_path):
+    """Repeats count once, rows without card or time not at all, and missing amounts or categories add nothing."""
+    # Made-up rows for the test: six payments of one card within ten minutes, the first of them recorded twice.
+    rows = [(f"t{i}", "a", f"2026-01-01T01:5{4 + i}:00", None, None) for i in range(5)]
+    rows += [("t5", "a", "2026-01-01T01:59:30", 6000.0, "Electronics"), rows[0], ("b", "b", "2026-01-01T02:00:00", float("nan"), "")]
+    rows += [("x", None, "2026-01-01T02:00:00", 9000.0, "Electronics"), ("y", "a", "2026-02-30T02:00:00", 9000.0, "Electronics")]
+    spark.createDataFrame(rows, "transaction_id string, card_number string, timestamp string, amount double, merchant_category string").selectExpr(
+        "*", "'US' as country").write.parquet(f"{tmp_path}/txn_records.parquet")
+    spark.createDataFrame([("Jewelry", "category", "high")], "name string, kind string, tier string").write.parquet(f"{tmp_path}/risk_lists.parquet")
+    found = {r["transaction_id"]: (round(r["velocity_score"], 3), r["velocity_label"]) for r in jobs.velocity_weighted_score(spark, str(tmp_path)).collect()}
+    assert found == {**{f"t{i}": (0.0, "LEGIT") for i in range(5)}, "t5": (1.0, "FRAUD"), "b": (0.0, "LEGIT")}
+
+
 def test_step_matches_column_expression(spark):
     # Made-up (average, amount) pairs, including null, NaN and capped amounts.
     pairs = [(0.0, 10.0), (100.0, None), (100.0, float("nan")), (4990.0, 90000.0), (12.345, 1.005), (-5.0, 3.0)]
