backtest_scorers: read the archive once and count scores before judging them

Symptom: backtest_scorers read the archive and dropped its repeats twice, and read all scored rows several times for each scorer.
Evidence: On a 50 MB archive (695,705 rows) it read 17.6 million rows, wrote 483 MB and read 559 MB of shuffle data; on a 5 MB archive it was 1.9 million rows, 42 MB and 42 MB.
Fix: All scorers share one table of distinct rows. Scored rows are counted once per score, label and class, and the metrics work on these few counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1204 -> 872 s, shuffle 5.10 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.74 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4746 -> 3438 s, shuffle 31.28 -> 21.68 GB, spill 0.00 -> 0.00 GB, read 21.67 -> 13.59 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 1359 -> 958 s, shuffle 5.20 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.68 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -20,7 +20,7 @@ from cardrisk.operators.exposure import card_exposure
 from cardrisk.operators.reports import confusion_metrics, roc_auc
 from cardrisk.plans.card_history import BURST_GAP_SECONDS, BURST_MIN_SIZE, CARD_ROWS_SQL, VELOCITY_LIMIT, VELOCITY_SECONDS
 from cardrisk.plans.message_jobs import DECODE_MESSAGES_SQL
-from cardrisk.plans.profile_jobs import scored_against_profiles
+from cardrisk.plans.profile_jobs import history_rows, scored_against_profiles
 from cardrisk.plans.scoring_jobs import rules_from
 from cardrisk.sources.sinks import materialized
 from cardrisk.sources.tables import read_table
@@ -108,25 +108,26 @@ def choose_fraud_cut(spark: SparkSession, folder: str) -> DataFrame:
 def backtest_scorers(spark: SparkSession, folder: str) -> DataFrame:
     """The three rule scorers on the same archived rows, against what turned out to be fraud."""
     risk_lists, rules = read_table(spark, folder, "risk_lists"), rules_from(spark, folder)
-    rows = scored_against_profiles(spark, folder).withColumnRenamed("home_country", "_home")
-    rows = materialized(rows.where("actual_class in (0, 1)"), "backtest-rows")
+    known, said = "actual_class in (0, 1)", ("home_country", "anomaly_score")
+    rows = history_rows(spark, folder, *said)
     # The profile replaces the sender's home country; the live scorer judges what the sender said.
-    sent = history.card_rows(read_table(spark, folder, "txn_records")).where("actual_class in (0, 1)")
-    judged_by = ("amount", "country", "home_country", "merchant_category", "anomaly_score", "actual_class")
-    sent = materialized(sent.select("card_number", "event_time", *judged_by), "backtest-sent")
+    judged_by = ("amount", "country", "home_country", "merchant_category", "actual_class")
+    profiled = scored_against_profiles(spark, folder, rows.drop(*said)).where(known)
+    profiled = materialized(profiled.select(*judged_by, "card_anomaly_score"), "backtest-rows")
+    sent = rows.where(known).select("card_number", "event_time", *judged_by, "anomaly_score")
     counted = history.with_trailing_count(sent, VELOCITY_SECONDS).withColumn("velocity_flag", F.col("txns_in_window") > VELOCITY_LIMIT)
-    judged = {
-        "live_rules": scoring.score_transactions(sent, rules).select("actual_class", F.col("fraud_score").alias("score"), F.col("fraud_label").alias("label")),
-        "profile_rules": scoring.score_transactions(rows, rules, anomaly_col="card_anomaly_score", home_col="_home").select(
-            "actual_class", F.col("fraud_score").alias("score"), F.col("fraud_label").alias("label")),
-        "velocity_rules": scoring.velocity_weighted_score(counted, risk_lists).select(
-            "actual_class", F.col("velocity_score").alias("score"), F.col("velocity_label").alias("label")),
-    }
+    counted = materialized(counted.select(*judged_by, "anomaly_score", "velocity_flag"), "backtest-sent")
+
+    def tally(scored: DataFrame, *by: str) -> DataFrame:
+        """Rows per score, label and class: scores have few values, so the metrics have little to read."""
+        return materialized(scored.groupBy("actual_class", *by).agg(F.count("*").alias("rows")), "backtest-scores")
+
+    by_sent = tally(scoring.velocity_weighted_score(scoring.score_transactions(counted, rules), risk_lists), "fraud_score", "fraud_label", "velocity_score", "velocity_label")
+    by_profile = tally(scoring.score_transactions(profiled, rules, anomaly_col="card_anomaly_score"), "fraud_score", "fraud_label")
     results = []
-    for name, scored in judged.items():
-        scored = materialized(scored, "backtest-scores")
-        counts = confusion_metrics(scored, F.col("label") == scoring.LABEL_FRAUD, F.col("actual_class"))
-        auc = roc_auc(scored, F.col("score"), F.col("actual_class") == 1).select("roc_auc")
+    for name, scored, kind in (("live_rules", by_sent, "fraud"), ("profile_rules", by_profile, "fraud"), ("velocity_rules", by_sent, "velocity")):
+        counts = confusion_metrics(scored, F.col(f"{kind}_label") == scoring.LABEL_FRAUD, F.col("actual_class"), F.col("rows"))
+        auc = roc_auc(scored, F.col(f"{kind}_score"), F.col("actual_class") == 1, F.col("rows")).select("roc_auc")
         results.append(counts.crossJoin(auc).select(F.lit(name).alias("scorer"), "tp", "fp", "fn", "tn", "precision", "recall", "f1", "roc_auc"))  # one row each
     return reduce(DataFrame.union, results)
 

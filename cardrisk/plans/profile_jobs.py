@@ -24,17 +24,17 @@ CARD_GROUPS = 1 << 16
 OUT_KEYS = ("transaction_id", "card_number", "event_time", "sequence_index")
 
 
-def history_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The card rows of the archive, with only what profiles and scores are made of.
+def history_rows(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """The card rows of the archive, with only what profiles and scores are made of, and the columns named in ``more``.
 
     They are written once: every later step reads these rows instead of dropping repeats from the whole archive again.
     """
     rows = history.card_rows(read_table(spark, folder, "txn_records"))
-    return materialized(rows.select("card_number", *history.KEY_COLUMNS, "amount", "actual_class"), "history-rows")
+    return materialized(rows.select("card_number", *history.KEY_COLUMNS, "amount", "actual_class", *more), "history-rows")
 
 
-def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    rows = history_rows(spark, folder)
+def _inputs(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    rows = history_rows(spark, folder) if rows is None else rows
     return rows, materialized(baseline.card_start(rows, read_table(spark, folder, "card_profiles")), "card-starts")
 
 
@@ -50,9 +50,9 @@ def spend_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return baseline.with_spend_baseline(rows, start).select(*OUT_KEYS, "avg_before", "avg_after")
 
 
-def scored_against_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows with their profile, spend baseline, activity and anomaly score."""
-    rows, start = _inputs(spark, folder)
+def scored_against_profiles(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
+    """Rows with their profile, spend baseline, activity and anomaly score; ``rows`` are the ``history_rows``, if already made."""
+    rows, start = _inputs(spark, folder, rows)
     out = baseline.with_spend_baseline(rows, start, time="event_time", facts=("home_country", "usual_categories"))
     out = out.withColumn("rapid", F.coalesce(F.col("seconds_since_last") < F.lit(float(RAPID_SECONDS)), F.lit(False)))
     return scoring.card_anomaly(out, read_table(spark, folder, "risk_lists"))

@@ -32,6 +32,24 @@ def test_scorers_are_judged_on_the_same_rows(spark, small_dir):
     assert found["profile_rules"]["tp"] + found["profile_rules"]["fp"] == own.join(flagged.select("transaction_id").distinct(), "transaction_id", "left_semi").count()
 
 
+def test_backtest_reads_the_archive_once(spark, small_dir, monkeypatch):
+    read = []
+    for module in (jobs, profile_jobs):
+        monkeypatch.setattr(module, "read_table", lambda spark, folder, name, real=module.read_table: read.append(name) or real(spark, folder, name))
+    jobs.backtest_scorers(spark, small_dir)
+    assert read.count("txn_records") == 1
+
+
+def test_counted_rows_give_the_same_metrics(spark):
+    rows = [(0.1, 0)] * 5 + [(0.1, 1)] * 2 + [(0.7, 1)] * 4 + [(0.7, 0), (0.9, 1), (0.4, None)]
+    plain = spark.createDataFrame(rows, "score double, class int")
+    counted = plain.groupBy("score", "class").agg(F.count("*").alias("n"))
+    flag, truth = F.col("score") > 0.5, F.col("class")
+    for a, b in ((plain, counted), (plain.limit(0), counted.limit(0))):
+        assert jobs.confusion_metrics(a, flag, truth).collect() == jobs.confusion_metrics(b, flag, truth, F.col("n")).collect()
+        assert jobs.roc_auc(a, F.col("score"), truth == 1).collect() == jobs.roc_auc(b, F.col("score"), truth == 1, F.col("n")).collect()
+
+
 def test_nth_smallest_equals_sorting(spark):
     values = [(x,) for x in (5, -3, 5, 5, 2**62, -(2**63), 0, 70_000, 70_001, None, 2**63 - 1, 1)]
     df, ordered = spark.createDataFrame(values, "x long"), sorted(x for x, in values if x is not None)
